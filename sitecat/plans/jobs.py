@@ -9,8 +9,10 @@ feature itself (a page, an autocomplete list, the newest log rows).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitecat.operators import search, views
+from sitecat.operators import integrity, search, stats, views
+from sitecat.sources import requests as reqs
 from sitecat.sources.catalog import load_catalog, load_requests, table_row_counts
 
 
@@ -124,3 +126,97 @@ def contributed_assets(spark: SparkSession, root: str) -> DataFrame:
 
 def contributed_links(spark: SparkSession, root: str) -> DataFrame:
     return search.contributed_links(_cat(spark, root))
+
+
+# ---------------------------------------------------------------- requests, guards, statistics
+
+
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return reqs.parse_change_requests(load_requests(spark, root))
+
+
+def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
+    parsed, _quarantine = reqs.ingest_requests(load_requests(spark, root))
+    return parsed
+
+
+def attach_actor(spark: SparkSession, root: str) -> DataFrame:
+    out = integrity.attach_actor(_parsed(spark, root), _cat(spark, root).users)
+    return out.select("request_id", "actor_role", "id_allowed")
+
+
+def resolve_link_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    parsed = _parsed(spark, root).filter(F.col("endpoint").isin("links/create", "links/edit"))
+    out = integrity.resolve_link_endpoints(parsed, _cat(spark, root), approved_only=False)
+    return out.select(
+        "request_id",
+        "valid",
+        F.col("resolved_asset_owner_id").alias("asset_owner_id"),
+        F.col("resolved_ref_asset_owner_id").alias("ref_asset_owner_id"),
+    )
+
+
+def explode_roles(spark: SparkSession, root: str) -> DataFrame:
+    parsed = _parsed(spark, root).filter(F.col("endpoint").isin("links/create", "links/edit", "links/approve"))
+    return integrity.explode_roles(parsed, ["request_id"])
+
+
+def referenced_assets(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.referenced_assets(_cat(spark, root))
+
+
+def blocked_link_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.blocked_link_drafts(_cat(spark, root))
+
+
+def catalogue_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.catalogue_integrity_report(_cat(spark, root))
+
+
+def used_ids(spark: SparkSession, root: str) -> DataFrame:
+    return stats.used_ids(_cat(spark, root))
+
+
+def last_used_id(spark: SparkSession, root: str) -> DataFrame:
+    return stats.last_used_id(_cat(spark, root))
+
+
+def next_free_id(spark: SparkSession, root: str) -> DataFrame:
+    return stats.next_free_id(_cat(spark, root))
+
+
+def next_free_id_strict(spark: SparkSession, root: str) -> DataFrame:
+    return stats.next_free_id_strict(_cat(spark, root))
+
+
+def user_draft_counts(spark: SparkSession, root: str) -> DataFrame:
+    return stats.user_draft_counts(_cat(spark, root))
+
+
+def draft_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return stats.draft_status_counts(_cat(spark, root))
+
+
+def review_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return stats.review_backlog(_cat(spark, root))
+
+
+def user_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return stats.user_dashboard(_cat(spark, root))
+
+
+def batch_next_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The next free ID for the actor of every logged next-ID request."""
+    cat = _cat(spark, root)
+    asks = reqs.distinct_requests(load_requests(spark, root), ["ids/next"]).select("request_id", "actor_id")
+    ids = stats.next_free_id(cat).withColumnRenamed("uid", "actor_id")
+    return asks.join(ids, "actor_id", "left").select("request_id", "actor_id", "next_id")
+
+
+def batch_user_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard row of the actor of every logged statistics request."""
+    cat = _cat(spark, root)
+    asks = reqs.distinct_requests(load_requests(spark, root), ["stats/user"]).select("request_id", F.col("actor_id").alias("uid"))
+    dash = stats.user_dashboard(cat)
+    return asks.join(dash, "uid").select("request_id", *dash.columns)
