@@ -15,9 +15,11 @@ survived a grid join and a bounding-box test.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -25,6 +27,9 @@ from pyspark.sql.types import BooleanType, DoubleType
 
 EARTH_RADIUS = 6378137.0  # Web Mercator sphere radius, metres
 
+# Ship this module's code with the UDFs, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- building
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecat.operators import integrity, search, stats, views
+from sitecat.functions import geometry as geo
+from sitecat.operators import integrity, layers, search, spatial, stats, views
 from sitecat.sources import requests as reqs
 from sitecat.sources.catalog import load_catalog, load_requests, table_row_counts
 
@@ -220,3 +221,88 @@ def batch_user_stats(spark: SparkSession, root: str) -> DataFrame:
     asks = reqs.distinct_requests(load_requests(spark, root), ["stats/user"]).select("request_id", F.col("actor_id").alias("uid"))
     dash = stats.user_dashboard(cat)
     return asks.join(dash, "uid").select("request_id", *dash.columns)
+
+
+# ---------------------------------------------------------------- geometry and spatial
+
+
+def _footprint_requests(spark: SparkSession, root: str) -> DataFrame:
+    parsed = _parsed(spark, root).filter(
+        F.col("endpoint").isin("assets/create", "assets/edit", "assets/approve", "assets/check_distance")
+    )
+    g, w, bad = geo.build_footprint(F.col("vertices"))
+    return parsed.select("request_id", "endpoint", "id", g.alias("geom"), w.alias("wkt"), bad.alias("invalid"))
+
+
+def build_footprints(spark: SparkSession, root: str) -> DataFrame:
+    return _footprint_requests(spark, root).select("request_id", "geom", "wkt", "invalid")
+
+
+def project_mercator(spark: SparkSession, root: str) -> DataFrame:
+    a = _cat(spark, root).assets.select("id", geo.project_mercator(F.col("geom")).alias("geom_3857"))
+    bx = geo.bounding_box(F.col("geom_3857"))
+    return a.select("id", "geom_3857", *[c.alias(n) for c, n in zip(bx, ["min_x", "min_y", "max_x", "max_y"])])
+
+
+def footprint_centroids(spark: SparkSession, root: str) -> DataFrame:
+    return layers.footprint_centroids(_cat(spark, root))
+
+
+def footprints_to_geojson(spark: SparkSession, root: str) -> DataFrame:
+    return layers.footprints_to_geojson(_cat(spark, root))
+
+
+def flip_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    p = _cat(spark, root).provinces
+    return p.select("gid", geo.flip_coordinates(F.col("centroid")).alias("centroid_flipped"))
+
+
+def province_features(spark: SparkSession, root: str) -> DataFrame:
+    return layers.province_features(_cat(spark, root)).select("gid", "feature")
+
+
+def feature_collections(spark: SparkSession, root: str) -> DataFrame:
+    return layers.feature_collections(layers.province_features(_cat(spark, root)), "cod_reg")
+
+
+def all_footprints(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.all_footprints(_cat(spark, root))
+
+
+def nearby_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Proximity check for every logged check-distance request with a valid polygon."""
+    probes = _footprint_requests(spark, root).filter(
+        (F.col("endpoint") == "assets/check_distance") & F.col("geom").isNotNull() & ~F.col("invalid")
+    )
+    return spatial.nearby_assets(_cat(spark, root), probes.select("request_id", "id", "geom"))
+
+
+def duplicate_asset_scan(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.duplicate_asset_scan(_cat(spark, root))
+
+
+def duplicate_asset_groups(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.duplicate_asset_groups(_cat(spark, root))
+
+
+def footprint_distances(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.footprint_distances(_cat(spark, root))
+
+
+def assets_by_province(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.assets_by_province(_cat(spark, root))
+
+
+def _all_asset_keys(cat) -> DataFrame:
+    return cat.assets.select("id", F.lit(None).cast("bigint").alias("owner_id")).unionByName(cat.asset_drafts.select("id", "owner_id"))
+
+
+def asset_details(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return layers.asset_details(cat, _all_asset_keys(cat))
+
+
+def link_details(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    keys = cat.links.select("id", F.lit(None).cast("bigint").alias("owner_id")).unionByName(cat.link_drafts.select("id", "owner_id"))
+    return layers.link_details(cat, keys, viewer=1)
