@@ -45,10 +45,10 @@ def ordered_positions(
         .withColumn("_place", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        (F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     place = F.col("_place") - F.shiftleft(F.col("_pid").cast("bigint"), _PLACE_BITS)
     ranked = laid.join(F.broadcast(offsets), "_pid").withColumn("_global", F.col("_offset") + place + 1)
@@ -60,4 +60,4 @@ def ordered_positions(
         pos = F.col("_global") - F.col("_start") + 1
     else:
         pos = F.col("_global")
-    return ranked.withColumn(name, pos.cast("int")).drop("_pid", "_place", "_offset", "_global", "_start", "_n")
+    return ranked.withColumn(name, pos.cast("int")).drop("_pid", "_place", "_offset", "_global", "_start", "_rows")

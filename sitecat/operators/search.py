@@ -12,6 +12,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sitecat.functions import text
 from sitecat.operators import views
@@ -372,3 +373,8 @@ def contributed_assets(cat: Catalog) -> DataFrame:
 def contributed_links(cat: Catalog) -> DataFrame:
     """Per user, the approved links they created or changed, ranked by id."""
     return _contributed(cat.link_audit, "link_id", cat.links)
+
+
+def normalize_blanks(df: DataFrame) -> DataFrame:
+    """Trim every string column (space, tab, LF, CR, NUL, VT) and turn '' into null."""
+    return df.select(*[text.clean_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
-from sitecat.operators import integrity, layers, search, spatial, stats, views
+from sitecat.operators import integrity, layers, search, spatial, stats, users, views, workflow
 from sitecat.sources import requests as reqs
 from sitecat.sources.catalog import load_catalog, load_requests, table_row_counts
 
@@ -306,3 +306,91 @@ def link_details(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     keys = cat.links.select("id", F.lit(None).cast("bigint").alias("owner_id")).unionByName(cat.link_drafts.select("id", "owner_id"))
     return layers.link_details(cat, keys, viewer=1)
+
+
+# ---------------------------------------------------------------- change requests
+
+
+def _change(op, spark: SparkSession, root: str) -> DataFrame:
+    return op(_cat(spark, root), load_requests(spark, root)).outcomes
+
+
+def create_assets(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.create_assets, spark, root)
+
+
+def edit_approved_assets(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.edit_approved_assets, spark, root)
+
+
+def edit_asset_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.edit_asset_drafts, spark, root)
+
+
+def submit_asset_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.submit_asset_drafts, spark, root)
+
+
+def return_asset_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.return_asset_drafts, spark, root)
+
+
+def approve_assets(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.approve_assets, spark, root)
+
+
+def delete_approved_assets(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.delete_approved_assets, spark, root)
+
+
+def delete_asset_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.delete_asset_drafts, spark, root)
+
+
+def create_links(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.create_links, spark, root)
+
+
+def edit_approved_links(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.edit_approved_links, spark, root)
+
+
+def edit_link_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.edit_link_drafts, spark, root)
+
+
+def submit_link_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.submit_link_drafts, spark, root)
+
+
+def return_link_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.return_link_drafts, spark, root)
+
+
+def approve_links(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.approve_links, spark, root)
+
+
+def delete_approved_links(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.delete_approved_links, spark, root)
+
+
+def delete_link_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return _change(workflow.delete_link_drafts, spark, root)
+
+
+def upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    return _change(users.upsert_users, spark, root)
+
+
+def id_range_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return users.id_range_conflicts(_cat(spark, root), load_requests(spark, root))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return users.assign_ids(_cat(spark, root), load_requests(spark, root))
+
+
+def normalize_blanks(spark: SparkSession, root: str) -> DataFrame:
+    """Approved assets with every text column trimmed and blanks turned to null."""
+    return search.normalize_blanks(_cat(spark, root).assets)
