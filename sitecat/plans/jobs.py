@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
 from sitecat.operators import integrity, layers, search, spatial, stats, users, views, workflow
+from sitecat.session import scratch_path
+from sitecat.sources import catalog as catalog_io
+from sitecat.sources import export
 from sitecat.sources import requests as reqs
 from sitecat.sources.catalog import load_catalog, load_requests, table_row_counts
 
@@ -394,3 +397,23 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 def normalize_blanks(spark: SparkSession, root: str) -> DataFrame:
     """Approved assets with every text column trimmed and blanks turned to null."""
     return search.normalize_blanks(_cat(spark, root).assets)
+
+
+# ---------------------------------------------------------------- sinks
+
+
+def save_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Persist the catalogue to a new folder under the checkpoint root and count it back."""
+    return catalog_io.save_catalog(_cat(spark, root), scratch_path(spark, "saved-catalog"))
+
+
+def export_asset_layer(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_asset_layer(_cat(spark, root), scratch_path(spark, "asset-layer"))
+
+
+def export_link_layer(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_link_layer(_cat(spark, root), scratch_path(spark, "link-layer"))
+
+
+def export_province_map(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_province_map(_cat(spark, root), scratch_path(spark, "province-map"))
