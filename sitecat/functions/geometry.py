@@ -46,7 +46,7 @@ def build_footprint(vertices: Column) -> tuple[Column, Column, Column]:
     bad_vertex = F.exists(v, lambda p: p.isNull() | (F.size(p) != 2) | F.exists(p, lambda e: e.isNull()))
     too_few = F.size(F.array_distinct(v)) < 3
     invalid = ~empty & (bad_vertex | too_few)
-    ring = F.when(F.element_at(v, -1) == F.element_at(v, 1), v).otherwise(F.concat(v, F.array(F.element_at(v, 1))))
+    ring = F.when(F.try_element_at(v, F.lit(-1)) == F.try_element_at(v, F.lit(1)), v).otherwise(F.concat(v, F.array(F.try_element_at(v, F.lit(1)))))
     ok = ~empty & ~invalid
     geom = F.when(ok, F.array(F.array(ring)))
     coords = F.array_join(F.transform(ring, lambda p: F.concat_ws(" ", p[0].cast("string"), p[1].cast("string"))), ",")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sitecat.functions import text
-from sitecat.operators import views
+from sitecat.operators import batch_search, views
 from sitecat.operators.ranking import ordered_positions
 from sitecat.sources.catalog import Catalog
 from sitecat.sources.schemas import ASSET_TEXT_COLUMNS
@@ -378,3 +378,80 @@ def contributed_links(cat: Catalog) -> DataFrame:
 def normalize_blanks(df: DataFrame) -> DataFrame:
     """Trim every string column (space, tab, LF, CR, NUL, VT) and turn '' into null."""
     return df.select(*[text.clean_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
+
+
+# ---------------------------------------------------------------- logged searches
+
+ASSET_SEARCH = batch_search.SearchShape(
+    term_columns={
+        "identificazione": "name",
+        "descrizione": "description",
+        "comune": "municipality",
+        "macroEpocaCar": "main_era",
+        "macroEpocaOrig": "origin_era",
+        "bibliografia": "bibliography",
+        "note": "notes",
+        "toponimo": "toponym",
+        "schedatori_iniziali": "contributors",
+    },
+    equal_columns={},
+    exact_columns={"esistenza": "existence"},
+    sort_columns={
+        "id": "id",
+        "identificazione": "name",
+        "descrizione": "description",
+        "comune": "municipality",
+        "esistenza": "existence",
+        "macroEpocaCar": "main_era",
+        "macroEpocaOrig": "origin_era",
+        "toponimo": "toponym",
+        "bibliografia": "bibliography",
+        "note": "notes",
+    },
+)
+
+LINK_SEARCH = batch_search.SearchShape(
+    term_columns={
+        "denominazione": "name",
+        "denominazioner": "ref_name",
+        "bibliografia": "bibliography",
+        "data_ante": "date_ante",
+        "data_post": "date_post",
+        "tipodata": "date_kind",
+        "funzione": "function",
+        "note": "notes",
+        "ruolo": "roles",
+        "ruolor": "ref_roles",
+        "schedatori_iniziali": "contributors",
+    },
+    equal_columns={"id_bene": "asset_id", "id_bener": "ref_asset_id"},
+    exact_columns={},
+    sort_columns={
+        "id": "id",
+        "id_bene": "asset_id",
+        "id_bener": "ref_asset_id",
+        "denominazione": "name",
+        "denominazioner": "ref_name",
+        "data_ante": "date_ante",
+        "data_post": "date_post",
+        "tipodata": "date_kind",
+        "funzione": "function",
+        "bibliografia": "bibliography",
+        "note": "notes",
+        "ruolo": "roles",
+        "ruolor": "ref_roles",
+    },
+)
+
+
+def batch_asset_search(cat: Catalog, requests: DataFrame) -> DataFrame:
+    """The page of approved assets asked for by every logged asset search."""
+    rows = views.assets_with_contributors(cat).drop("geom")
+    return batch_search.batch_search(requests, rows, ASSET_SEARCH, "search/assets")
+
+
+def batch_link_search(cat: Catalog, requests: DataFrame) -> DataFrame:
+    """The page of approved links asked for by every logged link search."""
+    lk = views.links_with_roles(cat)
+    rows = lk.withColumn("roles", views.roles_json(F.col("roles"))).withColumn("ref_roles", views.roles_json(F.col("ref_roles")))
+    return batch_search.batch_search(requests, rows, LINK_SEARCH, "search/links")

@@ -417,3 +417,11 @@ def export_link_layer(spark: SparkSession, root: str) -> DataFrame:
 
 def export_province_map(spark: SparkSession, root: str) -> DataFrame:
     return export.export_province_map(_cat(spark, root), scratch_path(spark, "province-map"))
+
+
+def batch_asset_search(spark: SparkSession, root: str) -> DataFrame:
+    return search.batch_asset_search(_cat(spark, root), load_requests(spark, root))
+
+
+def batch_link_search(spark: SparkSession, root: str) -> DataFrame:
+    return search.batch_link_search(_cat(spark, root), load_requests(spark, root))
