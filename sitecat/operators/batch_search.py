@@ -23,11 +23,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.functions import text
 from sitecat.operators.rangejoin import range_join
+from sitecat.operators.ranking import top_k_per_group
 from sitecat.sources import requests as rq
 
 GRAM = 3
@@ -103,8 +104,8 @@ def _longest_run(term: Column) -> Column:
 def _predicate(shape: SearchShape) -> Column:
     cond = text.id_bounds_condition(F.col("id"), F.col("f_id_eq"), F.col("f_id_lo"), F.col("f_id_hi"))
     for c in shape.term_columns.values():
-        t = F.col(f"t_{c}")
-        cond = cond & (t.isNull() | text.ilike(F.col(c), text.like_pattern(t)))
+        p = F.col(f"p_{c}")
+        cond = cond & (p.isNull() | text.ilike(F.col(c), p))
     for c in shape.equal_columns.values():
         e = F.col(f"e_{c}")
         cond = cond & (e.isNull() | F.coalesce(F.col(c) == e, F.lit(False)))
@@ -185,16 +186,11 @@ def _sort_value(shape: SearchShape, numeric: set[str]) -> Column:
 
 
 def _top_ranks(matches: DataFrame, group: list[str], ascending: bool) -> DataFrame:
-    """Ranks 1..top_n per group, with top-k first per (group, salt)."""
     if ascending:
         order = [F.col("_s").asc_nulls_last(), F.col("id").asc()]
     else:
         order = [F.col("_s").desc_nulls_first(), F.col("_tie").asc()]
-    salted = matches.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
-    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
-    local = local.filter(F.col("_r") <= F.col("top_n"))
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.filter(F.col("rank") <= F.col("top_n")).drop("_salt", "_r")
+    return top_k_per_group(matches, group, order, F.col("top_n"), salt_key="id", salts=SALTS)
 
 
 def batch_search(requests: DataFrame, rows: DataFrame, shape: SearchShape, endpoint: str) -> DataFrame:
@@ -203,6 +199,8 @@ def batch_search(requests: DataFrame, rows: DataFrame, shape: SearchShape, endpo
     fcols = _filter_columns(shape)
     reqs = reqs.withColumn("filter_id", F.sha2(F.to_json(F.struct(*fcols)), 256)).cache()
     filters = reqs.select("filter_id", *fcols).dropDuplicates(["filter_id"])
+    # LIKE patterns are built once per filter, not once per candidate row.
+    filters = filters.select("*", *[text.like_pattern(F.col(f"t_{c}")).alias(f"p_{c}") for c in shape.term_columns.values()])
     cand = _candidates(rows, filters, shape)
     verified = cand.join(filters, "filter_id").join(rows, "id").filter(_predicate(shape))
     matches = verified.select("filter_id", "id", *[c for c in set(shape.sort_columns.values()) if c != "id"]).cache()

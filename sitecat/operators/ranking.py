@@ -61,3 +61,22 @@ def ordered_positions(
     else:
         pos = F.col("_global")
     return ranked.withColumn(name, pos.cast("int")).drop("_pid", "_place", "_offset", "_global", "_start", "_rows")
+
+
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list[Column], k: Column | int, salt_key: str, salts: int = 32, name: str = "rank"
+) -> DataFrame:
+    """Rows ranked 1..k within each group, for k far smaller than the groups.
+
+    Each group is first cut to its k best rows within each of ``salts``
+    hash slices of the group, then ranked over those survivors only.  A group
+    holding a large share of the table is thus sorted by many tasks, and
+    the final ranking sees at most ``salts * k`` rows per group.
+    ``order`` must make the order total (end with a unique key).
+    """
+    limit = F.lit(k) if isinstance(k, int) else k
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salts)))
+    local = salted.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
+    local = local.filter(F.col("_local") <= limit)
+    ranked = local.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.filter(F.col(name) <= limit).drop("_salt", "_local")

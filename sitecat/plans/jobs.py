@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
-from sitecat.operators import integrity, layers, search, spatial, stats, users, views, workflow
+from sitecat.operators import integrity, layers, search, spatial, stats, suggest, users, views, workflow
 from sitecat.session import scratch_path
 from sitecat.sources import catalog as catalog_io
 from sitecat.sources import export
@@ -425,3 +425,7 @@ def batch_asset_search(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_link_search(spark: SparkSession, root: str) -> DataFrame:
     return search.batch_link_search(_cat(spark, root), load_requests(spark, root))
+
+
+def batch_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggest.batch_suggestions(_cat(spark, root), load_requests(spark, root))

@@ -99,3 +99,35 @@ def test_batch_equals_single_searches(spark, data_dir, folder, sample, kind):
     for rid in ids:
         got = sorted((r.position, r.id, r.total) for r in got_all if r.request_id == rid)
         assert got == _expected(cat, kind, logged[rid]), (rid, logged[rid])
+
+
+SUGGEST = {"suggest/municipality": ("comune", search.suggest_municipalities), "suggest/toponym": ("toponimo", search.suggest_toponyms),
+           "suggest/name": ("identificazione", search.suggest_names)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_suggestions_equal_single_ones(spark, data_dir, folder):
+    from sitecat.operators.suggest import batch_suggestions
+
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    cat = load_catalog(spark, root)
+    reqs = load_requests(spark, root)
+    got_all = batch_suggestions(cat, reqs).collect()
+    logged = reqs.filter(reqs.endpoint.isin(*SUGGEST)).select("request_id", "endpoint", "body").distinct().collect()
+    for r in sorted(logged)[:25]:
+        field, op = SUGGEST[r.endpoint]
+        try:
+            body = json.loads(r.body)
+        except (TypeError, ValueError):
+            body = None
+        got = sorted((x.position, x.value) for x in got_all if x.request_id == r.request_id)
+        if not isinstance(body, dict):
+            assert got == [], r
+            continue
+        prefix = body.get(field)
+        if not isinstance(prefix, str):
+            prefix = None if r.endpoint == "suggest/name" else ""
+        want = [] if prefix is None else sorted(tuple(x) for x in op(cat, prefix).collect())
+        assert got == want, (r.request_id, r.body)
