@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
 from sitecat.operators import integrity
-from sitecat.operators.rangejoin import range_join
 from sitecat.operators.ranking import ordered_positions
+from sitecat.session import checkpoint_root
 from sitecat.sources import requests as rq
 from sitecat.sources.catalog import Catalog
 from sitecat.sources.schemas import ASSET_TEXT_COLUMNS, LINK_TEXT_COLUMNS
@@ -37,6 +37,19 @@ class ChangeResult:
     details: DataFrame | None = None
 
 
+def checkpoint_changes(before: Catalog, after: Catalog) -> Catalog:
+    """Checkpoint the tables a change operator replaced.
+
+    Run between batches: it cuts each changed table's lineage at a file in the
+    shared checkpoint folder, so plans stay small however many batches run
+    and a lost executor only recomputes the latest one.
+    """
+    checkpoint_root(after.assets.sparkSession)
+    old = before.tables()
+    changed = {n: df.checkpoint() for n, df in after.tables().items() if df is not old[n]}
+    return after.with_tables(**changed)
+
+
 # ---------------------------------------------------------------- shared steps
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
-from sitecat.operators import integrity, layers, search, spatial, stats, suggest, users, views, workflow
+from sitecat.operators import batch, integrity, layers, search, spatial, stats, suggest, users, views, workflow
 from sitecat.session import scratch_path
 from sitecat.sources import catalog as catalog_io
 from sitecat.sources import export
@@ -429,3 +429,20 @@ def batch_link_search(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return suggest.batch_suggestions(_cat(spark, root), load_requests(spark, root))
+
+
+# ---------------------------------------------------------------- whole batches
+
+
+def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole request log as one batch; save the new catalogue and log."""
+    result = batch.apply_change_batch(_cat(spark, root), load_requests(spark, root))
+    out = scratch_path(spark, "catalog-version")
+    catalog_io.save_catalog(result.catalog, out)
+    result.log.write.mode("errorifexists").parquet(out + "-log")
+    return result.outcomes
+
+
+def append_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """The activity-log rows one change batch of the whole request log adds."""
+    return batch.apply_change_batch(_cat(spark, root), load_requests(spark, root)).log

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "sitecat", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "sitecat", shuffle_partitions: int | None = None, driver_memory: str | None = None
+) -> SparkSession:
     """A session with the settings every sitecat job relies on.
 
     UTC session time (timestamps are UTC instants), AQE on so that joins can
@@ -28,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "sitecat", shuffle_
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

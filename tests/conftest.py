@@ -18,7 +18,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from sitecat.session import build_session
 
-    s = build_session("local[8]", app_name="sitecat-tests", shuffle_partitions=8)
+    s = build_session("local[8]", app_name="sitecat-tests", shuffle_partitions=8, driver_memory="8g")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sitecat-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
