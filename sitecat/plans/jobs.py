@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitecat.functions import geometry as geo
 from sitecat.operators import batch, integrity, layers, search, spatial, stats, suggest, users, views, workflow
 from sitecat.session import scratch_path
+from sitecat.streaming import changes, ingest
 from sitecat.sources import catalog as catalog_io
 from sitecat.sources import export
 from sitecat.sources import requests as reqs
@@ -446,3 +447,23 @@ def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
 def append_event_log(spark: SparkSession, root: str) -> DataFrame:
     """The activity-log rows one change batch of the whole request log adds."""
     return batch.apply_change_batch(_cat(spark, root), load_requests(spark, root)).log
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the request log as a stream until caught up; return the parsed table."""
+    out = scratch_path(spark, "ingest-out")
+    ckpt = scratch_path(spark, "ingest-checkpoint")
+    for q in ingest.start_request_ingest(spark, root, out, ckpt):
+        q.awaitTermination()
+    return ingest.read_ingested(spark, out)
+
+
+def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the request log as a stream of change batches until caught up; return the outcomes."""
+    versions = scratch_path(spark, "catalog-versions")
+    q = changes.start_change_stream(spark, root, root, versions, scratch_path(spark, "change-checkpoint"))
+    q.awaitTermination()
+    return changes.stream_outcomes(spark, versions)
