@@ -19,8 +19,8 @@ def spark():
     from sitecat.session import build_session
 
     s = build_session("local[8]", app_name="sitecat-tests", shuffle_partitions=8, driver_memory="8g")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sitecat-test-ckpt-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sitecat-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

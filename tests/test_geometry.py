@@ -114,3 +114,62 @@ def test_project_mercator_matches_formula(spark):
     want = mercator(g)
     for a, b in zip(got[0][0], want[0][0]):
         assert a == pytest.approx(b, rel=1e-12)
+
+
+def _brute_distance(g1, g2):
+    """Naive reference: every segment pair, plus containment of first vertices."""
+
+    def segs(g):
+        out = []
+        for poly in g:
+            for ring in poly:
+                for i in range(len(ring)):
+                    out.append((ring[i], ring[(i + 1) % len(ring)]))
+        return out
+
+    def pt_seg(p, a, b):
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        dd = dx * dx + dy * dy
+        t = 0.0 if dd == 0 else max(0.0, min(1.0, ((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / dd))
+        return math.hypot(p[0] - a[0] - t * dx, p[1] - a[1] - t * dy)
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+    def inside(p, poly):
+        c = 0
+        for ring in poly:
+            for i in range(len(ring)):
+                (x0, y0), (x1, y1) = ring[i], ring[(i + 1) % len(ring)]
+                if (y0 > p[1]) != (y1 > p[1]) and p[0] < x0 + (p[1] - y0) * (x1 - x0) / (y1 - y0):
+                    c += 1
+        return c % 2 == 1
+
+    for a, b in ((g1, g2), (g2, g1)):
+        if any(inside(poly[0][0], other) for poly in a for other in b):
+            return 0.0
+    best = math.inf
+    for a0, a1 in segs(g1):
+        for b0, b1 in segs(g2):
+            if cross(a0, a1, b0) * cross(a0, a1, b1) < 0 and cross(b0, b1, a0) * cross(b0, b1, a1) < 0:
+                return 0.0
+            best = min(best, pt_seg(a0, b0, b1), pt_seg(a1, b0, b1), pt_seg(b0, a0, a1), pt_seg(b1, a0, a1))
+    return best
+
+
+def _random_polygon(rng, cx, cy, radius, n):
+    angles = sorted(rng.uniform(0, 2 * math.pi) for _ in range(n))
+    return [[cx + radius * rng.uniform(0.5, 1.0) * math.cos(t), cy + radius * rng.uniform(0.5, 1.0) * math.sin(t)] for t in angles]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_distance_equals_brute_force(seed):
+    import random
+
+    rng = random.Random(seed)
+    big = seed % 3 == 0
+    n1, n2 = (300, 200) if big else (rng.randint(3, 12), rng.randint(3, 12))
+    g1 = [[_random_polygon(rng, 0, 0, 100, n1)]]
+    g2 = [[_random_polygon(rng, rng.uniform(-300, 300), rng.uniform(-300, 300), rng.uniform(20, 150), n2)]]
+    assert geo.footprint_distance_py(g1, g2) == pytest.approx(_brute_distance(g1, g2), abs=1e-9)
+    assert geo.footprint_distance_py(g2, g1) == pytest.approx(geo.footprint_distance_py(g1, g2), abs=1e-12)
