@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sitecat.functions import text
 from sitecat.operators.rangejoin import range_join
 from sitecat.operators.ranking import top_k_per_group
+from sitecat.session import checkpoint_root
 from sitecat.sources import requests as rq
 
 GRAM = 3
@@ -132,7 +133,8 @@ def _candidates(rows: DataFrame, filters: DataFrame, shape: SearchShape) -> Data
         .when(first_exact.isNotNull(), F.lit("exact"))
         .otherwise(F.lit("range"))
     )
-    f = f.withColumn("_route", route).withColumn("_eq_col", first_eq).withColumn("_exact_col", first_exact).cache()
+    # Small (one row per distinct filter) and read by every candidate branch.
+    f = f.withColumn("_route", route).withColumn("_eq_col", first_eq).withColumn("_exact_col", first_exact).checkpoint()
 
     parts = [f.filter(F.col("_route") == "id").select("filter_id", F.col("f_id_eq").alias("id")).join(rows.select("id"), "id", "left_semi")]
 
@@ -195,15 +197,18 @@ def _top_ranks(matches: DataFrame, group: list[str], ascending: bool) -> DataFra
 
 def batch_search(requests: DataFrame, rows: DataFrame, shape: SearchShape, endpoint: str) -> DataFrame:
     """(request_id, position, id, total) for every well-formed logged search."""
+    checkpoint_root(requests.sparkSession)
     reqs = parse_search_requests(requests, endpoint, shape)
     fcols = _filter_columns(shape)
-    reqs = reqs.withColumn("filter_id", F.sha2(F.to_json(F.struct(*fcols)), 256)).cache()
+    # One row per request, read three times below: parsed once.
+    reqs = reqs.withColumn("filter_id", F.sha2(F.to_json(F.struct(*fcols)), 256)).checkpoint()
     filters = reqs.select("filter_id", *fcols).dropDuplicates(["filter_id"])
     # LIKE patterns are built once per filter, not once per candidate row.
-    filters = filters.select("*", *[text.like_pattern(F.col(f"t_{c}")).alias(f"p_{c}") for c in shape.term_columns.values()])
+    filters = filters.select("*", *[text.like_pattern(F.col(f"t_{c}")).alias(f"p_{c}") for c in shape.term_columns.values()]).checkpoint()
     cand = _candidates(rows, filters, shape)
     verified = cand.join(filters, "filter_id").join(rows, "id").filter(_predicate(shape))
-    matches = verified.select("filter_id", "id", *[c for c in set(shape.sort_columns.values()) if c != "id"]).cache()
+    # Used twice (totals and ranks): written once to the checkpoint folder.
+    matches = verified.select("filter_id", "id", *[c for c in set(shape.sort_columns.values()) if c != "id"]).checkpoint()
     totals = matches.groupBy("filter_id").agg(F.count(F.lit(1)).alias("total"))
     sorts = reqs.groupBy("filter_id", "order_by", "ascending").agg(F.max(F.col("limit") * F.col("page")).alias("top_n"))
     numeric = {f.name for f in rows.schema.fields if f.dataType.typeName() in ("long", "integer")}

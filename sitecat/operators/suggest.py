@@ -59,14 +59,14 @@ def _values(cat: Catalog) -> DataFrame:
 
 def batch_suggestions(cat: Catalog, requests: DataFrame) -> DataFrame:
     """(request_id, position, value) for every logged autocomplete request."""
-    reqs = _requests(requests).cache()
+    reqs = _requests(requests)
     specs = reqs.select("kind", "prefix").distinct()
     lit_start = F.regexp_extract(F.lower(F.col("prefix")), r"^([^%_\\]*)", 1)
     only_any = F.col("prefix").rlike(r"^%*$")
     specs = specs.withColumn("_klen", F.least(F.length(lit_start), F.lit(KEY_MAX))).withColumn(
         "_key", F.substring(lit_start, 1, KEY_MAX)
     )
-    specs = specs.withColumn("_route", F.when(only_any, "all").when(F.col("_klen") > 0, "key").otherwise("scan")).cache()
+    specs = specs.withColumn("_route", F.when(only_any, "all").when(F.col("_klen") > 0, "key").otherwise("scan"))
     values = _values(cat)
     keyed = values.select(
         "*", F.explode(F.sequence(F.lit(1), F.least(F.length("value"), F.lit(KEY_MAX)))).alias("_klen")

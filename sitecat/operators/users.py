@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitecat.operators.rangejoin import range_join
 from sitecat.operators.ranking import ordered_positions
-from sitecat.operators.workflow import ChangeResult, assign_link_ids, judge, upsert
+from sitecat.operators.workflow import ChangeResult, assign_link_ids, judge, settle, upsert
 from sitecat.sources import requests as rq
 from sitecat.sources.catalog import Catalog
 from sitecat.sources.schemas import USERS
@@ -103,7 +103,7 @@ def upsert_users(cat: Catalog, requests: DataFrame) -> ChangeResult:
     losers = mod_keys.join(first, "uid").filter(F.col("request_id") != F.col("_first")).select("request_id").distinct().withColumn("_lost", F.lit(True))
     j = j.join(losers, "request_id", "left")
     j = j.withColumn("reason", F.when(F.col("accepted") & F.col("_lost").isNotNull(), F.lit("conflict")).otherwise(F.col("reason")))
-    j = j.withColumn("accepted", F.col("reason").isNull()).cache()
+    j = settle(j.withColumn("accepted", F.col("reason").isNull()))
     ok = j.filter("accepted").select("request_id")
     ins = entries.filter(F.col("list") == "ins").join(ok, "request_id", "left_semi").join(assign_user_ids(cat, requests), ["request_id", "n"])
     upd = mods.join(ok, "request_id", "left_semi")

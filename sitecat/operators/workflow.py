@@ -90,6 +90,13 @@ def judge(df: DataFrame, checks: list[tuple[str, Column]], key: list[Column] | N
     return out.withColumn("accepted", F.col("reason").isNull())
 
 
+def settle(judged: DataFrame) -> DataFrame:
+    """Write judged requests to the checkpoint folder once: the outcomes and
+    every new table derive from them, and should not re-run the checks."""
+    checkpoint_root(judged.sparkSession)
+    return judged.checkpoint()
+
+
 def outcomes_of(judged: DataFrame, *extra: str) -> DataFrame:
     return judged.select("request_id", "accepted", "reason", *extra)
 
@@ -139,7 +146,7 @@ def create_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("exists", F.when(F.col("is_reviewer"), F.col("_approved")).otherwise(F.col("_drafted"))),
     ]
     key = [F.col("is_reviewer"), F.col("id"), F.when(~F.col("is_reviewer"), F.col("actor_id"))]
-    j = judge(r, checks, key).cache()
+    j = settle(judge(r, checks, key))
     ok = j.filter("accepted")
     approved = ok.filter("is_reviewer")
     drafted = ok.filter(~F.col("is_reviewer"))
@@ -166,7 +173,7 @@ def edit_approved_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("invalid", _bad_body() | F.col("bad_footprint")),
         ("not_found", F.col("id").isNull() | ~F.col("_approved")),
     ]
-    j = judge(r, checks, [F.col("id")]).cache()
+    j = settle(judge(r, checks, [F.col("id")]))
     ok = j.filter("accepted")
     new_assets = upsert(cat.assets, _asset_row(ok), ["id"])
     new_audit = cat.asset_audit.unionByName(_audit_rows(ok, "actor_id", "id", "asset_id"))
@@ -184,7 +191,7 @@ def edit_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("not_found", F.col("_did").isNull() & ~F.col("_approved")),
         ("locked", F.col("_dstatus") == IN_REVIEW),
     ]
-    j = judge(r, checks, [F.col("id"), F.col("actor_id")]).cache()
+    j = settle(judge(r, checks, [F.col("id"), F.col("actor_id")]))
     ok = j.filter("accepted")
     status = F.when(F.col("status").isNull() | (F.col("status") == NEEDS_CORRECTION), F.lit(READY)).otherwise(F.col("status"))
     rows = ok.select(
@@ -206,7 +213,7 @@ def submit_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
     r = r.join(ready, "actor_id", "left").withColumn("_ready", F.coalesce(F.col("_ready"), F.lit(0)))
     checks = [("invalid", _bad_body())]
     # Submits that would move drafts write the actor's ready drafts; one that moves none writes nothing.
-    j = judge(r, checks, [F.col("actor_id"), F.when(F.col("_ready") == 0, F.col("request_id"))]).cache()
+    j = settle(judge(r, checks, [F.col("actor_id"), F.when(F.col("_ready") == 0, F.col("request_id"))]))
     j = j.withColumn("moved", F.when(F.col("accepted"), F.col("_ready")).otherwise(F.lit(0)).cast("bigint"))
     movers = j.filter(F.col("accepted") & (F.col("moved") > 0)).select(F.col("actor_id").alias("_mover"))
     d = cat.asset_drafts.join(movers, cat.asset_drafts["owner_id"] == movers["_mover"], "left")
@@ -224,7 +231,7 @@ def _return_drafts(cat: Catalog, requests: DataFrame, endpoint: str, table: str)
         ("invalid", _bad_body() | F.col("review_message").isNull()),
         ("not_found", F.col("_tid").isNull() | ~F.col("_tstatus").isin(IN_REVIEW, NEEDS_CORRECTION)),
     ]
-    j = judge(r, checks, [F.col("id"), F.col("owner_id")]).cache()
+    j = settle(judge(r, checks, [F.col("id"), F.col("owner_id")]))
     ok = j.filter("accepted").select(F.col("id").alias("_rid"), F.col("owner_id").alias("_rown"), F.col("review_message").alias("_rmsg"))
     d = drafts.join(ok, (drafts["id"] == ok["_rid"]) & (drafts["owner_id"] == ok["_rown"]), "left")
     hit = F.col("_rid").isNotNull()
@@ -256,7 +263,7 @@ def approve_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("invalid", _bad_body() | F.col("bad_footprint")),
         ("not_found", F.col("_sid").isNull()),
     ]
-    j = judge(r, checks, [F.col("id")]).cache()
+    j = settle(judge(r, checks, [F.col("id")]))
     ok = j.filter("accepted").withColumn("_payload", rq.has_asset_payload(j))
     row = ok.select(
         "id",
@@ -289,7 +296,7 @@ def delete_approved_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("not_found", ~F.col("_approved")),
         ("referenced", F.col("_referenced")),
     ]
-    j = judge(r, checks, [F.col("id")]).cache()
+    j = settle(judge(r, checks, [F.col("id")]))
     gone = j.filter("accepted").select("id")
     new_assets = remove(cat.assets, gone, ["id"])
     new_audit = cat.asset_audit.join(gone.withColumnRenamed("id", "asset_id"), "asset_id", "left_anti")
@@ -311,7 +318,7 @@ def delete_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("not_found", ~F.col("_draft")),
         ("referenced", F.col("_used") & ~F.col("_approved")),
     ]
-    j = judge(r, checks, [F.col("id"), F.col("owner_id")]).cache()
+    j = settle(judge(r, checks, [F.col("id"), F.col("owner_id")]))
     new_drafts = remove(cat.asset_drafts, j.filter("accepted").select("id", "owner_id"), ["id", "owner_id"])
     return ChangeResult(cat.with_tables(asset_drafts=new_drafts), outcomes_of(j))
 
@@ -352,7 +359,7 @@ def create_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("exists", F.col("is_reviewer") & F.col("_approved_link")),
     ]
     ids = assign_link_ids(cat, r.filter(F.col("body_ok")))
-    j = judge(r, checks, None).join(ids, "request_id", "left").cache()
+    j = settle(judge(r, checks, None).join(ids, "request_id", "left"))
     j = j.withColumn("new_id", F.when(F.col("accepted"), F.col("new_id")))
     ok = j.filter("accepted")
     approved = ok.filter("is_reviewer")
@@ -385,7 +392,7 @@ def edit_approved_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
     r = integrity.resolve_link_endpoints(r, cat, approved_only=True)
     r = _exists(r, cat.links, ["id"], ["id"], "_approved_link")
     checks = [("invalid", _bad_body()), ("not_found", ~F.col("_approved_link") | ~F.col("valid"))]
-    j = judge(r, checks, [F.col("id")]).cache()
+    j = settle(judge(r, checks, [F.col("id")]))
     ok = j.filter("accepted")
     new_links = upsert(cat.links, _link_row(ok), ["id"])
     kept_roles = cat.link_roles.join(ok.select(F.col("id").alias("link_id")), "link_id", "left_anti")
@@ -409,7 +416,7 @@ def edit_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("not_found", (F.col("_did").isNull() & ~F.col("_approved_link")) | ~F.col("valid")),
         ("locked", F.col("_dstatus") == IN_REVIEW),
     ]
-    j = judge(r, checks, [F.col("id"), F.col("actor_id")]).cache()
+    j = settle(judge(r, checks, [F.col("id"), F.col("actor_id")]))
     ok = j.filter("accepted")
     status = F.when(F.col("status").isNull() | (F.col("status") == NEEDS_CORRECTION), F.lit(READY)).otherwise(F.col("status"))
     rows = ok.select(
@@ -442,7 +449,7 @@ def submit_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
     n_block = blocked.groupBy(F.col("owner_id").alias("actor_id")).agg(F.count(F.lit(1)).alias("_block"))
     r = r.join(n_move, "actor_id", "left").join(n_block, "actor_id", "left").fillna(0, subset=["_move", "_block"])
     checks = [("invalid", _bad_body())]
-    j = judge(r, checks, [F.col("actor_id"), F.when(F.col("_move") == 0, F.col("request_id"))]).cache()
+    j = settle(judge(r, checks, [F.col("actor_id"), F.when(F.col("_move") == 0, F.col("request_id"))]))
     j = j.withColumn("moved", F.when(F.col("accepted"), F.col("_move")).otherwise(F.lit(0)).cast("bigint"))
     j = j.withColumn("blocked", F.when(F.col("accepted"), F.col("_block")).otherwise(F.lit(0)).cast("bigint"))
     movers = j.filter(F.col("accepted") & (F.col("moved") > 0)).select(F.col("actor_id").alias("owner_id"))
@@ -487,7 +494,7 @@ def approve_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("invalid", _bad_body()),
         ("not_found", F.col("_sid").isNull() | ~F.col("valid")),
     ]
-    j = judge(r, checks, [F.col("id")]).cache()
+    j = settle(judge(r, checks, [F.col("id")]))
     ok = j.filter("accepted")
     new_links = upsert(cat.links, _link_row(ok), ["id"])
     body_roles = _roles_of(ok.filter("_payload"), "id", None)
@@ -516,7 +523,7 @@ def delete_approved_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("not_found", ~F.col("_approved_link")),
         ("referenced", F.col("_drafted")),
     ]
-    j = judge(r, checks, [F.col("id")]).cache()
+    j = settle(judge(r, checks, [F.col("id")]))
     gone = j.filter("accepted").select("id")
     as_link = gone.withColumnRenamed("id", "link_id")
     catalog = cat.with_tables(
@@ -536,7 +543,7 @@ def delete_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("invalid", _bad_body()),
         ("not_found", ~F.col("_draft")),
     ]
-    j = judge(r, checks, [F.col("id"), F.col("owner_id")]).cache()
+    j = settle(judge(r, checks, [F.col("id"), F.col("owner_id")]))
     keys = j.filter("accepted").select("id", "owner_id")
     catalog = cat.with_tables(
         link_drafts=remove(cat.link_drafts, keys, ["id", "owner_id"]),
