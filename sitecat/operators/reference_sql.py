@@ -196,3 +196,53 @@ SELECT row_number() OVER (ORDER BY municipality ASC NULLS LAST, id) AS position,
        coalesce(contributors, '') AS contributors
 FROM p
 """
+
+_ROLE_LISTS = """
+SELECT {keys},
+       list(role ORDER BY pos, role NULLS FIRST, ref_role NULLS FIRST) AS roles,
+       list(ref_role ORDER BY pos, role NULLS FIRST, ref_role NULLS FIRST) AS ref_roles
+FROM (SELECT DISTINCT {keys}, pos, role, ref_role FROM {table})
+GROUP BY {keys}
+"""
+
+LINKS_WITH_ROLES_SQL = f"""
+WITH r AS ({_ROLE_LISTS.format(keys="link_id", table="link_roles")}),
+c AS (SELECT x.link_id, string_agg(DISTINCT u.initials, ', ' ORDER BY u.initials) AS contributors
+      FROM link_audit x JOIN users u ON u.uid = x.user_id GROUP BY x.link_id)
+SELECT l.id, coalesce(r.roles, []) AS roles, coalesce(r.ref_roles, []) AS ref_roles, c.contributors
+FROM links l LEFT JOIN r ON r.link_id = l.id LEFT JOIN c ON c.link_id = l.id
+"""
+
+LINK_DRAFTS_WITH_ROLES_SQL = f"""
+WITH r AS ({_ROLE_LISTS.format(keys="link_id, owner_id", table="link_draft_roles")})
+SELECT d.id, d.owner_id, d.status, coalesce(r.roles, []) AS roles, coalesce(r.ref_roles, []) AS ref_roles, u.initials AS owner_initials
+FROM link_drafts d
+LEFT JOIN r ON r.link_id = d.id AND r.owner_id = d.owner_id
+LEFT JOIN users u ON u.uid = d.owner_id
+"""
+
+PRESENT_ASSETS_SQL = f"""
+WITH c AS ({ASSETS_WITH_CONTRIBUTORS_SQL})
+SELECT a.id, coalesce(name, '') AS identificazione, coalesce(description, '') AS descrizione,
+       coalesce(origin_era, '') AS macroEpocaOrig, coalesce(main_era, '') AS macroEpocaCar,
+       coalesce(toponym, '') AS toponimo, coalesce(existence, '') AS esistenza, coalesce(municipality, '') AS comune,
+       coalesce(bibliography, '') AS bibliografia, coalesce(notes, '') AS note, coalesce(c.contributors, '') AS schedatori_iniziali,
+       '' AS id_utente, '' AS status, '' AS msg_validatore, CAST(NULL AS VARCHAR) AS geojson, CAST(NULL AS VARCHAR) AS centroid
+FROM assets a JOIN c USING (id)
+"""
+
+_TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)"
+
+NORMALIZE_BLANKS_SQL = "SELECT id, " + ", ".join(
+    f"nullif(trim({c}, {_TRIM}), '') AS {c}"
+    for c in ["name", "description", "origin_era", "main_era", "toponym", "existence", "municipality", "bibliography", "notes"]
+) + ", geom FROM assets"
+
+USER_DASHBOARD_SQL = f"""
+WITH l AS ({LAST_USED_ID_SQL}), s AS ({DRAFT_STATUS_COUNTS_SQL}), b AS ({REVIEW_BACKLOG_SQL})
+SELECT u.uid, u.role, u.initials, u.id_min, u.id_max, l.last_used_id,
+       s.asset_status_0, s.asset_status_1, s.asset_status_2, s.asset_status_3,
+       s.link_status_0, s.link_status_1, s.link_status_2, s.link_status_3,
+       b.assets_in_review, b.links_in_review
+FROM users u JOIN l USING (uid) JOIN s USING (uid) CROSS JOIN b
+"""

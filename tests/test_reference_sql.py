@@ -46,6 +46,11 @@ CASES = {
     "batch_next_ids": (jobs.batch_next_ids, ref.BATCH_NEXT_IDS_SQL),
     "with_total_count": (jobs.with_total_count_mulino, ref.WITH_TOTAL_COUNT_MULINO_SQL),
     "search_assets": (jobs.search_assets_torre, ref.SEARCH_ASSETS_TORRE_SQL),
+    "links_with_roles": (jobs.links_with_roles, ref.LINKS_WITH_ROLES_SQL),
+    "link_drafts_with_roles": (jobs.link_drafts_with_roles, ref.LINK_DRAFTS_WITH_ROLES_SQL),
+    "present_assets": (jobs.present_assets, ref.PRESENT_ASSETS_SQL),
+    "normalize_blanks": (jobs.normalize_blanks, ref.NORMALIZE_BLANKS_SQL),
+    "user_dashboard": (jobs.user_dashboard, ref.USER_DASHBOARD_SQL),
 }
 
 
