@@ -246,3 +246,9 @@ SELECT u.uid, u.role, u.initials, u.id_min, u.id_max, l.last_used_id,
        b.assets_in_review, b.links_in_review
 FROM users u JOIN l USING (uid) JOIN s USING (uid) CROSS JOIN b
 """
+
+ASSET_CHANGE_HISTORY_SQL = """
+SELECT a.id, row_number() OVER (PARTITION BY a.id ORDER BY a.ts, a.user_id) AS change_no, a.ts, a.user_id, u.initials
+FROM (SELECT DISTINCT asset_id AS id, user_id, ts FROM asset_audit WHERE asset_id IN (SELECT id FROM assets)) a
+LEFT JOIN users u ON u.uid = a.user_id
+"""

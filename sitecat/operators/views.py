@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitecat.operators.ranking import ordered_positions
 from sitecat.sources.catalog import Catalog
 
 CONTRIBUTOR_SEPARATOR = ", "
@@ -79,3 +80,17 @@ def link_drafts_with_roles(cat: Catalog) -> DataFrame:
 def roles_json(c: Column) -> Column:
     """A role list as compact JSON text, e.g. ``["sede",null]``; null list -> ``[]``."""
     return F.to_json(F.coalesce(c, F.array().cast("array<string>")))
+
+
+def asset_change_history(cat: Catalog) -> DataFrame:
+    """Each approved asset's audited changes in time order, with who made them.
+
+    One row per distinct (asset, user, time) audit entry of an approved asset:
+    id, change_no (1 for the oldest; equal times ordered by user id), ts,
+    user_id and initials (null for a user no longer in ``users``).
+    """
+    audit = cat.asset_audit.select(F.col("asset_id").alias("id"), "user_id", "ts").distinct()
+    audit = audit.join(cat.assets.select("id"), "id", "left_semi")
+    named = audit.join(cat.users.select(F.col("uid").alias("user_id"), "initials"), "user_id", "left")
+    ranked = ordered_positions(named, [F.col("ts").asc(), F.col("user_id").asc()], ["id"], name="change_no")
+    return ranked.select("id", "change_no", "ts", "user_id", "initials")

@@ -467,3 +467,7 @@ def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
     q = changes.start_change_stream(spark, root, root, versions, scratch_path(spark, "change-checkpoint"))
     q.awaitTermination()
     return changes.stream_outcomes(spark, versions)
+
+
+def asset_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return views.asset_change_history(_cat(spark, root))

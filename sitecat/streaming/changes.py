@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +27,12 @@ MARKERS = "_committed"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether a committed dataset exists at ``path`` (a read of its listing)."""
+    try:
+        spark.read.format("json").schema("batch_id bigint, path string").load(path).limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def committed_versions(spark: SparkSession, versions_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ CASES = {
     "present_assets": (jobs.present_assets, ref.PRESENT_ASSETS_SQL),
     "normalize_blanks": (jobs.normalize_blanks, ref.NORMALIZE_BLANKS_SQL),
     "user_dashboard": (jobs.user_dashboard, ref.USER_DASHBOARD_SQL),
+    "asset_change_history": (jobs.asset_change_history, ref.ASSET_CHANGE_HISTORY_SQL),
 }
 
 
