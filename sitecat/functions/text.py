@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of incoming text: space, tab, LF, CR, NUL and
-# vertical tab (the default set of PHP's trim()).
+# vertical tab.
 TRIM_CHARS = " \t\n\r\x00\x0b"
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
