@@ -150,8 +150,11 @@ def _candidates(rows: DataFrame, filters: DataFrame, shape: SearchShape) -> Data
         "filter_id", F.col("_best.col").alias("_col"), F.substring(F.col("_best.run"), 1, GRAM).alias("_gram")
     )
     needed = gram_filters.select("_col", "_gram").distinct()
-    index_parts = []
-    for c in term_cols:
+    # Index only the columns some filter drives on: at most one name per
+    # term column, so this read of the filter table is bounded.
+    driving = {r["_col"] for r in gram_filters.select("_col").distinct().collect()}
+    index_parts = [rows.sparkSession.createDataFrame([], "id bigint, _col string, _gram string")]
+    for c in [c for c in term_cols if c in driving]:
         s = F.lower(F.col(c))
         grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - GRAM + 1, F.lit(1))), lambda i: F.substring(s, i, GRAM))
         index_parts.append(
