@@ -324,6 +324,21 @@ def latest_events(log: DataFrame, limit: str | None = None) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order))).select("position", "ts", "title", "text")
 
 
+def latest_requests(requests: DataFrame, limit: str | None = None) -> DataFrame:
+    """:func:`latest_events` over the request log, one row per request_id.
+
+    Repeated request_ids are exact copies, so the newest ids are found on
+    (request_id, received_at) alone, and only those rows' text is fetched:
+    the request bodies never go through a shuffle.
+    """
+    n = log_limit(limit)
+    keys = requests.select("request_id", F.col("received_at").alias("ts")).distinct()
+    newest = keys.orderBy(F.col("ts").desc(), F.col("request_id").desc()).limit(n)
+    # At most `n` rows (the limit itself).
+    rows = requests.join(F.broadcast(newest.select("request_id")), "request_id", "left_semi")
+    return latest_events(request_event_log(rows), limit)
+
+
 # ---------------------------------------------------------------- work lists
 
 

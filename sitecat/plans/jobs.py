@@ -110,7 +110,7 @@ def vocabulary_main_era(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_events_default(spark: SparkSession, root: str) -> DataFrame:
-    return search.latest_events(search.request_event_log(load_requests(spark, root)), "")
+    return search.latest_requests(load_requests(spark, root), "")
 
 
 def own_drafts(spark: SparkSession, root: str) -> DataFrame:
