@@ -64,7 +64,8 @@ def apply_change_batch(cat: Catalog, requests: DataFrame) -> BatchResult:
     current = cat
     for endpoint, op in STEPS:
         result = op(current, reqs)
-        outcomes.append(result.outcomes.select("request_id", F.lit(endpoint).alias("endpoint"), "accepted", "reason").checkpoint())
+        # Outcomes read the operator's checkpointed judgements, so their plans stay small.
+        outcomes.append(result.outcomes.select("request_id", F.lit(endpoint).alias("endpoint"), "accepted", "reason"))
         current = workflow.checkpoint_changes(current, result.catalog)
     all_outcomes = reduce(DataFrame.unionByName, outcomes)
     return BatchResult(current, all_outcomes, event_log_rows(all_outcomes, reqs))
