@@ -94,3 +94,13 @@ def test_normalize_blanks(spark):
     df = spark.createDataFrame([(1, " a\t"), (2, "  "), (3, "0"), (4, "\x0b b \x00")], "id bigint, name string")
     got = {r.id: r.name for r in search.normalize_blanks(df).collect()}
     assert got == {1: "a", 2: None, 3: "0", 4: "b"}
+
+
+def test_empty_page_reports_zero(spark):
+    # Made-up names for the test.
+    names = [(1, "Mulino alto"), (2, "Torre")]
+    tables = {n: spark.createDataFrame([], s) for n, s in schemas.CATALOG_TABLES.items()}
+    tables["assets"] = spark.createDataFrame([(i, n, None, None, None, None, None, None, None, None, None) for i, n in names], schemas.ASSETS)
+    cat = Catalog(**tables)
+    assert [tuple(r) for r in search.with_total_count(cat, "mulino", 20, 2).collect()] == [(None, 0)]
+    assert [tuple(r) for r in search.with_total_count(cat, "mulino", 20, 1).collect()] == [(1, 1)]
