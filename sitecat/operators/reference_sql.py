@@ -252,3 +252,66 @@ SELECT a.id, row_number() OVER (PARTITION BY a.id ORDER BY a.ts, a.user_id) AS c
 FROM (SELECT DISTINCT asset_id AS id, user_id, ts FROM asset_audit WHERE asset_id IN (SELECT id FROM assets)) a
 LEFT JOIN users u ON u.uid = a.user_id
 """
+
+
+def _vocab_rule(table: str, key: str, column: str, vocabulary: str) -> str:
+    return (
+        f"SELECT '{table}', {key}, 'vocab:{column}' FROM {table} WHERE {column} IS NOT NULL "
+        f"AND {column} NOT IN (SELECT name FROM vocabularies WHERE vocabulary = '{vocabulary}')"
+    )
+
+
+def _len_rule(table: str, key: str, column: str, limit: int) -> str:
+    return f"SELECT '{table}', {key}, 'len:{column}' FROM {table} WHERE length({column}) > {limit}"
+
+
+def _fk_rule(table: str, key: str, column: str, target: str, target_col: str) -> str:
+    return (
+        f"SELECT '{table}', {key}, 'fk:{column}' FROM {table} "
+        f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {target_col} FROM {target} WHERE {target_col} IS NOT NULL)"
+    )
+
+
+_K = {
+    "assets": "CAST(id AS VARCHAR)",
+    "asset_drafts": "concat_ws('/', id, owner_id)",
+    "asset_audit": "concat_ws('/', user_id, asset_id)",
+    "links": "CAST(id AS VARCHAR)",
+    "link_drafts": "concat_ws('/', id, owner_id)",
+    "link_roles": "concat_ws('/', link_id, pos)",
+    "link_draft_roles": "concat_ws('/', link_id, pos, owner_id)",
+    "link_audit": "concat_ws('/', user_id, link_id)",
+    "users": "CAST(uid AS VARCHAR)",
+}
+
+CATALOGUE_INTEGRITY_REPORT_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    [
+        "SELECT 'assets', CAST(id AS VARCHAR), 'pk' FROM assets GROUP BY id HAVING count(*) > 1",
+        "SELECT 'links', CAST(id AS VARCHAR), 'pk' FROM links GROUP BY id HAVING count(*) > 1",
+        "SELECT 'users', CAST(uid AS VARCHAR), 'pk' FROM users GROUP BY uid HAVING count(*) > 1",
+        "SELECT 'asset_drafts', concat_ws('/', id, owner_id), 'pk' FROM asset_drafts GROUP BY id, owner_id HAVING count(*) > 1",
+        "SELECT 'link_drafts', concat_ws('/', id, owner_id), 'pk' FROM link_drafts GROUP BY id, owner_id HAVING count(*) > 1",
+        _fk_rule("asset_audit", _K["asset_audit"], "asset_id", "assets", "id"),
+        _fk_rule("asset_audit", _K["asset_audit"], "user_id", "users", "uid"),
+        _fk_rule("link_audit", _K["link_audit"], "link_id", "links", "id"),
+        _fk_rule("link_audit", _K["link_audit"], "user_id", "users", "uid"),
+        _fk_rule("link_roles", _K["link_roles"], "link_id", "links", "id"),
+        "SELECT 'link_draft_roles', " + _K["link_draft_roles"] + ", 'fk:link_id' FROM link_draft_roles r "
+        "WHERE link_id IS NOT NULL AND owner_id IS NOT NULL "
+        "AND NOT EXISTS (SELECT 1 FROM link_drafts d WHERE d.id = r.link_id AND d.owner_id = r.owner_id)",
+        _fk_rule("link_draft_roles", _K["link_draft_roles"], "owner_id", "users", "uid"),
+        _fk_rule("links", _K["links"], "asset_id", "assets", "id"),
+        _fk_rule("links", _K["links"], "ref_asset_id", "assets", "id"),
+        _fk_rule("asset_drafts", _K["asset_drafts"], "owner_id", "users", "uid"),
+        _fk_rule("link_drafts", _K["link_drafts"], "owner_id", "users", "uid"),
+        _fk_rule("link_drafts", _K["link_drafts"], "asset_owner_id", "users", "uid"),
+        _fk_rule("link_drafts", _K["link_drafts"], "ref_asset_owner_id", "users", "uid"),
+    ]
+    + [_vocab_rule(t, _K[t], c, c) for t in ("assets", "asset_drafts") for c in ("existence", "origin_era", "main_era")]
+    + [_len_rule(t, _K[t], c, 254) for t in ("assets", "asset_drafts") for c in ("existence", "origin_era", "main_era", "toponym", "municipality")]
+    + [_vocab_rule(t, _K[t], c, c) for t in ("links", "link_drafts") for c in ("function", "date_kind")]
+    + [_len_rule(t, _K[t], c, 254) for t in ("links", "link_drafts") for c in ("function", "date_kind")]
+    + [_vocab_rule(t, _K[t], c, "role") for t in ("link_roles", "link_draft_roles") for c in ("role", "ref_role")]
+    + [_len_rule(t, _K[t], c, 254) for t in ("link_roles", "link_draft_roles") for c in ("role", "ref_role")]
+    + [_len_rule("users", _K["users"], c, n) for c, n in (("username", 50), ("first_name", 40), ("last_name", 40), ("role", 20), ("initials", 20))]
+) + "\n)"

@@ -52,6 +52,7 @@ CASES = {
     "normalize_blanks": (jobs.normalize_blanks, ref.NORMALIZE_BLANKS_SQL),
     "user_dashboard": (jobs.user_dashboard, ref.USER_DASHBOARD_SQL),
     "asset_change_history": (jobs.asset_change_history, ref.ASSET_CHANGE_HISTORY_SQL),
+    "catalogue_integrity_report": (jobs.catalogue_integrity_report, ref.CATALOGUE_INTEGRITY_REPORT_SQL),
 }
 
 
