@@ -9,10 +9,10 @@ than two alike sets can differ in, so such sets have a block in common.  The
 boundary between light and heavy is where the keys of all sets are fewest.
 
 Documents with equal sets are one node of the link graph.  In a long list every
-node is first compared with one other, which mostly joins the list into one
-component; only nodes that are then still apart are compared with each other,
-so large groups of near copies need no comparison of all pairs, and no link
-between components is missed.
+node is first compared with a few leaders, in several rounds, which mostly joins
+the list into one component; only nodes that are then still apart are compared
+with each other, so large groups of near copies need no comparison of all pairs,
+and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ LIGHTEST, HEAVIEST = 12, 24  # sizes between which the boundary is sought
 SPARE = 2  # blocks beyond the most differences, per SPARE_PER blocks, so that empty blocks do no harm
 SPARE_PER = 16
 SHORT_LIST = 6  # nodes of a list that are compared in all pairs at once
-LEADER_ROUNDS = 2
+LEADERS = 4  # of a group whose nodes share many lists
+LEADER_ROUNDS = 4
+BROADCAST_SHINGLES = 4_000_000
 BROADCAST_IDS = 1_000_000
 
 _SEED = 0xA24BAED4963EE407
@@ -226,8 +228,8 @@ def _runs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([key, pa.array(np.concatenate([pairs[:, 0], node[long]])), other], ["key", "node", "other"])
 
 
-def _alike_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are alike."""
+def _alike_pairs(pairs: DataFrame, sets: DataFrame, few_b: bool = False) -> DataFrame:
+    """The pairs (a, b) whose sets are alike; ``few_b``: b takes few values, whose sets may fit into memory."""
 
     @F.arrow_udf("long")
     def common(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -239,7 +241,11 @@ def _alike_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pa.array(found, pa.int64())
 
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    second = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
+    second = second.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    if few_b:
+        elements = second.agg(F.sum(F.size("of_b"))).first()[0] or 0
+        second = F.broadcast(second) if elements <= BROADCAST_SHINGLES else second
     n, m = F.size("of_a"), F.size("of_b")
     possible = pairs.join(first, "a").join(second, "b").filter(ALIKE.numerator * F.greatest(n, m) <= ALIKE.denominator * F.least(n, m))
     both = common("of_a", "of_b")
@@ -289,27 +295,24 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame
     of_interest.mapInArrow(collect_sets, "node long, shingles array<long>").dropDuplicates(["node"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    links = None
+    _alike_pairs(pairs, sets).write.parquet(f"{path}/links-of-short")
+    links = spark.read.parquet(f"{path}/links-of-short")
     for turn in range(LEADER_ROUNDS + 1):
-        if turn:
-            labels = connected_components(links)
-            named = listed.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-            apart = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
-            listed_apart = named.join(apart, "key")
-        else:
-            listed_apart = listed.withColumn("component", F.col("node"))
+        labels = connected_components(links)
+        named = listed.select("key", "node").join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        apart = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
+        named.join(apart, "key", "left_semi").write.parquet(f"{path}/apart-{turn}")
+        listed = spark.read.parquet(f"{path}/apart-{turn}")
+        if listed.isEmpty():
+            break
         if turn < LEADER_ROUNDS:
-            leaders = listed_apart.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("leader"))
-            found = listed_apart.join(leaders, "key").filter("component != leader.component").select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+            rank = F.xxhash64("node", F.pmod("key", F.lit(LEADERS)), F.lit(turn))
+            leaders = listed.groupBy("key").agg(F.min_by(F.struct("node", "component"), rank).alias("leader"))
+            found = listed.join(leaders, "key").filter("component != leader.component").select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
         else:
-            left, right = listed_apart.alias("l"), listed_apart.alias("r")
-            found = left.join(right, "key").filter("l.component < r.component").select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-        found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if not turn:
-            found = found.unionByName(pairs).distinct()
-        _alike_pairs(found, sets).write.parquet(f"{path}/links-{turn}")
-        new = spark.read.parquet(f"{path}/links-{turn}")
-        links = new if links is None else links.unionByName(new)
+            found = listed.alias("l").join(listed.alias("r"), "key").filter("l.component < r.component").select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+        _alike_pairs(found.distinct(), sets, few_b=turn < LEADER_ROUNDS).write.parquet(f"{path}/links-{turn}")
+        links = links.unionByName(spark.read.parquet(f"{path}/links-{turn}"))
 
     # Components in terms of nodes, then of the smallest doc_id in each.
     labels = connected_components(links)
