@@ -79,7 +79,7 @@ def _alike(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Likeness of two fingerprints, 0 to 1, from signatures of the same block size; 0 if there are none."""
+    """Likeness of two columns of fingerprints, 0 to 1, from signatures of the same block size; 0 if there are none."""
     first, second = F.split(a, ":"), F.split(b, ":")
     size_a, size_b = first[0].cast("int"), second[0].cast("int")
     return (

@@ -27,7 +27,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     """(doc_id, tie, line, words) of every line with enough words; ``tie`` tells documents with one doc_id apart."""
     rows = documents.select("doc_id", text_of().alias("text")).withColumn("tie", F.xxhash64("text"))
     split = rows.select("doc_id", "tie", F.posexplode(F.split("text", "\n")).alias("line", "of"))
-    worded = split.withColumn("words", F.split(F.lower(F.trim(F.regexp_replace("of", r"\s+", " "))), " "))
+    worded = split.withColumn("words", F.split(F.lower(F.btrim("of", F.lit(" \t\r\f\x0b"))), r"\s+"))
     return worded.filter(F.size("words") >= FEWEST_WORDS).select("doc_id", "tie", "line", "words")
 
 
