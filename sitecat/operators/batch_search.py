@@ -59,8 +59,9 @@ def parse_search_requests(requests: DataFrame, endpoint: str, shape: SearchShape
     limit, _ = rq.int_field(v, "$.limit")
     page, _ = rq.int_field(v, "$.page")
     asc, _ = rq.int_field(v, "$.ascending")
-    q = rq.parse_json_object(F.try_variant_get(v, "$.query", "string"))
-    order_key = rq.text_field(v, "$.orderBy")
+    query = rq.field(v, "$.query")
+    q = rq.parse_json_object(F.when(F.schema_of_variant(query) == "STRING", F.try_variant_get(query, "$", "string")))
+    order_key = F.try_variant_get(v, "$.orderBy", "string")
     mapping = F.create_map(*[x for k, c in shape.sort_columns.items() for x in (F.lit(k), F.lit(c))])
     cols = [
         "request_id",
@@ -70,7 +71,9 @@ def parse_search_requests(requests: DataFrame, endpoint: str, shape: SearchShape
         F.coalesce(mapping[F.coalesce(order_key, F.lit(""))], F.lit("id")).alias("order_by"),
         q.alias("_q"),
     ]
-    out = reqs.select(*cols)
+    # Some thirty fields are read from the parsed query: stored once, not parsed anew for each.
+    checkpoint_root(requests.sparkSession)
+    out = reqs.select(*cols).checkpoint()
     terms = {k: text.clean_text(F.try_variant_get(F.col("_q"), f"$.{k}", "string")) for k in ["id", *shape.term_columns, *shape.equal_columns, *shape.exact_columns]}
     eq, lo, hi, ok = text.id_spec_filter_parts(terms["id"])
     out = out.select(
@@ -172,7 +175,7 @@ def _candidates(rows: DataFrame, filters: DataFrame, shape: SearchShape) -> Data
     ranged = ranged.crossJoin(F.broadcast(bounds)).select(
         "filter_id", F.greatest("_lo", "_min").alias("_lo"), F.least("_hi", "_max").alias("_hi")
     )
-    parts.append(range_join(rows.select("id"), "id", ranged, "_lo", "_hi", width=1 << 16).select("filter_id", "id"))
+    parts.append(range_join(rows.select("id"), "id", ranged, "_lo", "_hi").select("filter_id", "id"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -213,7 +216,7 @@ def batch_search(requests: DataFrame, rows: DataFrame, shape: SearchShape, endpo
     # Used twice (totals and ranks): written once to the checkpoint folder.
     matches = verified.select("filter_id", "id", *[c for c in set(shape.sort_columns.values()) if c != "id"]).checkpoint()
     totals = matches.groupBy("filter_id").agg(F.count(F.lit(1)).alias("total"))
-    sorts = reqs.groupBy("filter_id", "order_by", "ascending").agg(F.max(F.col("limit") * F.col("page")).alias("top_n"))
+    sorts = reqs.groupBy("filter_id", "order_by", "ascending").agg(F.max(F.try_multiply(F.col("limit"), F.col("page"))).alias("top_n"))
     numeric = {f.name for f in rows.schema.fields if f.dataType.typeName() in ("long", "integer")}
     m = matches.join(sorts, "filter_id").withColumn("_s", _sort_value(shape, numeric))
     m = m.withColumn("_tie", F.when(F.col("order_by") == "id", -F.col("id")).otherwise(F.col("id")))
@@ -221,8 +224,9 @@ def batch_search(requests: DataFrame, rows: DataFrame, shape: SearchShape, endpo
     ranked = _top_ranks(m.filter("ascending"), group, True).unionByName(_top_ranks(m.filter(~F.col("ascending")), group, False))
     ranked = ranked.select(*group, "id", "rank")
     paged = reqs.select("request_id", *group, "limit", "page").join(ranked, group)
-    first = F.col("limit") * (F.col("page") - 1)
-    paged = paged.filter((F.col("rank") > first) & (F.col("rank") <= first + F.col("limit")))
+    # A page so far out that its first rank overflows has no rows.
+    first = F.try_multiply(F.col("limit"), F.col("page") - 1)
+    paged = paged.filter((F.col("rank") > first) & (F.col("rank") - first <= F.col("limit")))
     out = paged.join(totals, "filter_id").select(
         "request_id", (F.col("rank") - first).cast("int").alias("position"), "id", F.col("total").cast("bigint").alias("total")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitecat.operators.rangejoin import range_join
 from sitecat.operators.ranking import ordered_positions
 from sitecat.operators.workflow import ChangeResult, assign_link_ids, judge, settle, upsert
+from sitecat.session import checkpoint_root
 from sitecat.sources import requests as rq
 from sitecat.sources.catalog import Catalog
 from sitecat.sources.schemas import USERS
@@ -82,6 +83,27 @@ def assign_user_ids(cat: Catalog, requests: DataFrame) -> DataFrame:
     return ranked.crossJoin(F.broadcast(base)).select("request_id", "n", (F.col("_base") + F.col("_k")).alias("new_id"))
 
 
+def _outrun(writes: DataFrame) -> DataFrame:
+    """(request_id) of the requests in (request_id, uid) that an accepted one with a smaller id keeps from a user.
+
+    A request that is refused keeps nobody from anything, so requests are
+    settled in rounds: those that are first for all their users are accepted,
+    and those that share a user with them are refused.
+    """
+    checkpoint_root(writes.sparkSession)
+    open_writes = writes.distinct().checkpoint()
+    lost = open_writes.select("request_id").limit(0)
+    while not open_writes.isEmpty():
+        first = open_writes.groupBy("uid").agg(F.min("request_id").alias("_first"))
+        waiting = open_writes.join(first, "uid").filter(F.col("request_id") != F.col("_first")).select("request_id")
+        accepted = open_writes.join(waiting, "request_id", "left_anti")
+        rest = open_writes.join(accepted.select("request_id"), "request_id", "left_anti")
+        refused = rest.join(accepted.select("uid"), "uid", "left_semi").select("request_id").distinct().checkpoint()
+        lost = lost.unionByName(refused)
+        open_writes = rest.join(refused, "request_id", "left_anti").checkpoint()
+    return lost
+
+
 def upsert_users(cat: Catalog, requests: DataFrame) -> ChangeResult:
     """Insert and update users; any range collision rejects the whole request."""
     reqs = rq.distinct_requests(requests, [ENDPOINT]).withColumn("_v", rq.parse_json_object(F.col("body")))
@@ -97,19 +119,20 @@ def upsert_users(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("conflict", F.coalesce(F.col("_collides"), F.lit(False))),
     ]
     j = judge(r, checks, None)
-    # Two accepted requests modifying the same uid: the lower request_id wins.
-    mod_keys = mods.join(j.filter("accepted").select("request_id"), "request_id", "left_semi")
-    first = mod_keys.groupBy("uid").agg(F.min("request_id").alias("_first"))
-    losers = mod_keys.join(first, "uid").filter(F.col("request_id") != F.col("_first")).select("request_id").distinct().withColumn("_lost", F.lit(True))
-    j = j.join(losers, "request_id", "left")
+    j = j.checkpoint()
+    losers = _outrun(mods.join(j.filter("accepted").select("request_id"), "request_id", "left_semi").select("request_id", "uid"))
+    j = j.join(losers.withColumn("_lost", F.lit(True)), "request_id", "left")
     j = j.withColumn("reason", F.when(F.col("accepted") & F.col("_lost").isNotNull(), F.lit("conflict")).otherwise(F.col("reason")))
     j = settle(j.withColumn("accepted", F.col("reason").isNull()))
     ok = j.filter("accepted").select("request_id")
     ins = entries.filter(F.col("list") == "ins").join(ok, "request_id", "left_semi").join(assign_user_ids(cat, requests), ["request_id", "n"])
     upd = mods.join(ok, "request_id", "left_semi")
+    # Entries apply in order, so the last one for a user holds.
+    last = upd.groupBy("request_id", "uid").agg(F.max("n").alias("n"))
+    written = upd.join(last, ["request_id", "uid", "n"], "left_semi")
     cols = [f.name for f in USERS.fields]
     new_rows = ins.withColumn("uid", F.col("new_id")).select(*cols)
-    new_users = upsert(cat.users, upd.select(*cols), ["uid"]).unionByName(new_rows)
+    new_users = upsert(cat.users, written.select(*cols), ["uid"]).unionByName(new_rows)
     n_ins = ins.groupBy("request_id").agg(F.count(F.lit(1)).alias("inserted"))
     n_upd = upd.groupBy("request_id").agg(F.count(F.lit(1)).alias("updated"))
     out = j.join(n_ins, "request_id", "left").join(n_upd, "request_id", "left")

@@ -11,6 +11,7 @@ UPDATE), and every operator returns ``(catalog, outcomes)``.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -50,12 +51,27 @@ def checkpoint_changes(before: Catalog, after: Catalog) -> Catalog:
     return after.with_tables(**changed)
 
 
+def save_changes(before: Catalog, result: ChangeResult, out_root: str) -> DataFrame:
+    """Write what an operator changed under the new folder ``out_root``; return the outcomes as stored.
+
+    ``out_root`` gets one dataset for each table that the operator replaced,
+    ``outcomes``, and ``details`` where the operator reports any.
+    """
+    old = before.tables()
+    parts = {name: df for name, df in result.catalog.tables().items() if df is not old[name]} | {"outcomes": result.outcomes}
+    if result.details is not None:
+        parts["details"] = result.details
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(os.path.join(out_root, name))
+    return before.assets.sparkSession.read.parquet(os.path.join(out_root, "outcomes"))
+
+
 # ---------------------------------------------------------------- shared steps
 
 
 def change_requests(requests: DataFrame, cat: Catalog, endpoint: str) -> DataFrame:
     """Distinct parsed requests of one endpoint, with the actor attached."""
-    parsed = rq.parse_change_requests(requests).filter(F.col("endpoint") == endpoint)
+    parsed = rq.parse_change_requests(requests.filter(F.col("endpoint") == endpoint))
     out = integrity.attach_actor(parsed, cat.users)
     return out.withColumn("now", F.col("received_at")).withColumn("is_reviewer", F.coalesce(F.col("actor_role") == REVIEWER, F.lit(False)))
 

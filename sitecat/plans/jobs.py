@@ -137,12 +137,15 @@ def contributed_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return reqs.parse_change_requests(load_requests(spark, root))
+def _parsed(spark: SparkSession, root: str, *endpoints: str) -> DataFrame:
+    logged = load_requests(spark, root)
+    return reqs.parse_change_requests(logged.filter(F.col("endpoint").isin(*endpoints)) if endpoints else logged)
 
 
 def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
-    parsed, _quarantine = reqs.ingest_requests(load_requests(spark, root))
+    """The readable requests; unreadable ones go to a quarantine in a new scratch folder, with their raw bodies."""
+    parsed, quarantine = reqs.ingest_requests(load_requests(spark, root))
+    quarantine.write.parquet(scratch_path(spark, "quarantine"))
     return parsed
 
 
@@ -152,7 +155,7 @@ def attach_actor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_link_endpoints(spark: SparkSession, root: str) -> DataFrame:
-    parsed = _parsed(spark, root).filter(F.col("endpoint").isin("links/create", "links/edit"))
+    parsed = _parsed(spark, root, "links/create", "links/edit")
     out = integrity.resolve_link_endpoints(parsed, _cat(spark, root), approved_only=False)
     return out.select(
         "request_id",
@@ -163,7 +166,7 @@ def resolve_link_endpoints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_roles(spark: SparkSession, root: str) -> DataFrame:
-    parsed = _parsed(spark, root).filter(F.col("endpoint").isin("links/create", "links/edit", "links/approve"))
+    parsed = _parsed(spark, root, "links/create", "links/edit", "links/approve")
     return integrity.explode_roles(parsed, ["request_id"])
 
 
@@ -231,9 +234,7 @@ def batch_user_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _footprint_requests(spark: SparkSession, root: str) -> DataFrame:
-    parsed = _parsed(spark, root).filter(
-        F.col("endpoint").isin("assets/create", "assets/edit", "assets/approve", "assets/check_distance")
-    )
+    parsed = _parsed(spark, root, "assets/create", "assets/edit", "assets/approve", "assets/check_distance")
     g, w, bad = geo.build_footprint(F.col("vertices"))
     return parsed.select("request_id", "endpoint", "id", g.alias("geom"), w.alias("wkt"), bad.alias("invalid"))
 
@@ -316,7 +317,9 @@ def link_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _change(op, spark: SparkSession, root: str) -> DataFrame:
-    return op(_cat(spark, root), load_requests(spark, root)).outcomes
+    """Apply the logged requests, store the changed tables in a new scratch folder, and return the outcomes."""
+    cat = _cat(spark, root)
+    return workflow.save_changes(cat, op(cat, load_requests(spark, root)), scratch_path(spark, "changes"))
 
 
 def create_assets(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def export_asset_layer(cat: Catalog, out_dir: str) -> DataFrame:
 def export_link_layer(cat: Catalog, out_dir: str) -> DataFrame:
     """Write the approved links' attribute layer as CSV; return it read back."""
     layers.link_layer(cat).write.mode("errorifexists").options(**_CSV).csv(out_dir)
-    return cat.links.sparkSession.read.schema(LINK_LAYER_SCHEMA).options(**_CSV).csv(out_dir)
+    return cat.links.sparkSession.read.schema(LINK_LAYER_SCHEMA).options(**_CSV | {"emptyValue": ""}).csv(out_dir)
 
 
 def export_province_map(cat: Catalog, out_dir: str) -> DataFrame:

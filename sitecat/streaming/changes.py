@@ -40,7 +40,7 @@ def committed_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
     markers = os.path.join(versions_dir, MARKERS)
     if not _path_exists(spark, markers):
         return spark.createDataFrame([], "batch_id bigint, path string")
-    return spark.read.schema("batch_id bigint, path string").json(markers)
+    return spark.read.schema("batch_id bigint, path string").option("recursiveFileLookup", "true").json(markers)
 
 
 def _latest_path(spark: SparkSession, versions_dir: str) -> str | None:
@@ -72,8 +72,8 @@ def start_change_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marker = os.path.join(versions_dir, MARKERS, f"batch={batch_id:012d}")
-        if _path_exists(spark, marker):
+        # Only a marker's row commits a batch; a folder without one was left by a crash.
+        if not committed_versions(spark, versions_dir).filter(F.col("batch_id") == batch_id).isEmpty():
             return
         latest = _latest_path(spark, versions_dir)
         current = _load_version(spark, latest) if latest else load_catalog(spark, catalog_root)
@@ -82,6 +82,7 @@ def start_change_stream(
         save_catalog(result.catalog, _catalog_tables_path(attempt)).collect()
         result.outcomes.write.mode("errorifexists").parquet(os.path.join(attempt, "outcomes"))
         result.log.write.mode("errorifexists").parquet(os.path.join(attempt, "log"))
+        marker = os.path.join(versions_dir, MARKERS, os.path.basename(attempt))
         spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, path string").coalesce(1).write.mode("errorifexists").json(marker)
 
     requests = request_stream(spark, source_dir, file_glob).dropDuplicates(["request_id"])

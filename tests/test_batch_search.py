@@ -69,7 +69,7 @@ def _expected(cat, kind, body):
     b, q, limit, page = parsed
     asc = 1 if _int(b.get("ascending")) == 1 else 0
     order = b.get("orderBy")
-    order = order.strip(" \t\n\r\x00\x0b") if isinstance(order, str) else ""
+    order = order if isinstance(order, str) else ""
     try:
         if kind == "assets":
             terms = {c: _text(q.get(k)) for k, c in ASSET_KEYS.items()}

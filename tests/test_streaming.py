@@ -61,6 +61,8 @@ def test_change_stream_applies_each_request_once(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-changes-")
     src, versions, ckpt = (os.path.join(work, d) for d in ("src", "versions", "ckpt"))
     os.makedirs(src)
+    # What a crash leaves of a commit marker: a folder without a row.
+    os.makedirs(os.path.join(versions, changes.MARKERS, "v000000000000-crashed", "_temporary"))
     files = _split_log(sf0001, src, 2)
     pq.write_table(files[0][1], files[0][0])
     changes.start_change_stream(spark, src, sf0001, versions, ckpt).awaitTermination()
