@@ -11,22 +11,15 @@ from sitecat.session import checkpoint_root
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node with an edge; the component is its smallest node.
 
-    Alternates two steps until nothing changes: each node hands its smallest
-    neighbour to its larger neighbours, then to its smaller ones.  That takes a
-    number of rounds that grows with the logarithm of the longest chain, and a
-    node with very many edges is only ever reduced to a minimum and joined.
-    Loops are ignored.
+    Alternates two steps until every node points straight at the smallest one:
+    each node hands its smallest neighbour to its larger neighbours, then to its
+    smaller ones.  That takes a number of rounds that grows with the logarithm
+    of the longest chain, and a node with very many edges is only ever reduced to
+    a minimum and joined.  Loops are ignored.
     """
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).filter("high != low").distinct().checkpoint()
-    before = None
-    while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
-                pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-            )
-        before = state
+    while not _settled(pairs):
         both = pairs.unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
         least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
         pairs = both.join(least, "high").filter("low > high").select(F.col("low").alias("high"), F.col("least").alias("low")).distinct()
@@ -34,3 +27,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         joined = pairs.join(least, "high")
         pairs = joined.select("high", F.col("least").alias("low")).unionByName(joined.select(F.col("low").alias("high"), F.col("least").alias("low")))
         pairs = pairs.filter("high != low").distinct().checkpoint()
+    return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    )
+
+
+def _settled(pairs: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or only larger ones."""
+    ends = pairs.select(F.col("high").alias("node"), "low").unionByName(pairs.select(F.col("low").alias("node"), "low"))
+    return ends.groupBy("node").agg(F.min("low").alias("x"), F.max("low").alias("y")).filter("x != y").isEmpty()
