@@ -229,7 +229,7 @@ def _runs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _alike_pairs(pairs: DataFrame, sets: DataFrame, few_b: bool = False) -> DataFrame:
-    """The pairs (a, b) whose sets are alike; ``few_b``: b takes few values, whose sets may fit into memory."""
+    """(x, y) of the pairs (a, b, x, y) whose sets a and b are alike; ``few_b``: b takes few values, whose sets may fit into memory."""
 
     @F.arrow_udf("long")
     def common(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -249,8 +249,8 @@ def _alike_pairs(pairs: DataFrame, sets: DataFrame, few_b: bool = False) -> Data
     n, m = F.size("of_a"), F.size("of_b")
     possible = pairs.join(first, "a").join(second, "b").filter(ALIKE.numerator * F.greatest(n, m) <= ALIKE.denominator * F.least(n, m))
     both = common("of_a", "of_b")
-    checked = possible.select("a", "b", (n + m).alias("sizes"), both.alias("both"))
-    return checked.filter(ALIKE.denominator * F.col("both") >= ALIKE.numerator * (F.col("sizes") - F.col("both"))).select("a", "b")
+    checked = possible.select("x", "y", (n + m).alias("sizes"), both.alias("both"))
+    return checked.filter(ALIKE.denominator * F.col("both") >= ALIKE.numerator * (F.col("sizes") - F.col("both"))).select("x", "y")
 
 
 def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -295,11 +295,19 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame
     of_interest.mapInArrow(collect_sets, "node long, shingles array<long>").dropDuplicates(["node"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    _alike_pairs(pairs, sets).write.parquet(f"{path}/links-of-short")
-    links = spark.read.parquet(f"{path}/links-of-short")
-    for turn in range(LEADER_ROUNDS + 1):
-        labels = connected_components(links)
-        named = listed.select("key", "node").join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    # Each turn links the components found so far; x and y are those of a and b.
+    compared = pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y"))
+    listed = listed.withColumn("component", F.col("node"))
+    merged = None
+    for turn in range(LEADER_ROUNDS + 2):
+        links = _alike_pairs(compared, sets, few_b=0 < turn <= LEADER_ROUNDS)
+        connected_components(links, "x", "y").write.parquet(f"{path}/merged-{turn}")
+        latest = spark.read.parquet(f"{path}/merged-{turn}")
+        merged = merged.unionByName(latest) if merged else latest
+        if turn > LEADER_ROUNDS:
+            break
+        latest = latest.select(F.col("node").alias("component"), F.col("component").alias("now"))
+        named = listed.join(latest, "component", "left").select("key", "node", F.coalesce("now", "component").alias("component"))
         apart = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
         named.join(apart, "key", "left_semi").write.parquet(f"{path}/apart-{turn}")
         listed = spark.read.parquet(f"{path}/apart-{turn}")
@@ -308,14 +316,15 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame
         if turn < LEADER_ROUNDS:
             rank = F.xxhash64("node", F.pmod("key", F.lit(LEADERS)), F.lit(turn))
             leaders = listed.groupBy("key").agg(F.min_by(F.struct("node", "component"), rank).alias("leader"))
-            found = listed.join(leaders, "key").filter("component != leader.component").select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+            found = listed.join(leaders, "key").filter("component != leader.component")
+            found = found.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("component").alias("x"), F.col("leader.component").alias("y"))
         else:
-            found = listed.alias("l").join(listed.alias("r"), "key").filter("l.component < r.component").select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-        _alike_pairs(found.distinct(), sets, few_b=turn < LEADER_ROUNDS).write.parquet(f"{path}/links-{turn}")
-        links = links.unionByName(spark.read.parquet(f"{path}/links-{turn}"))
+            found = listed.alias("l").join(listed.alias("r"), "key").filter("l.component < r.component")
+            found = found.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.component").alias("x"), F.col("r.component").alias("y"))
+        compared = found.distinct()
 
     # Components in terms of nodes, then of the smallest doc_id in each.
-    labels = connected_components(links)
+    labels = connected_components(merged, "node", "component")
     named = filled.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "doc_id")
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     of_node = named.select("node", "group").distinct().join(smallest, "group").withColumnRenamed("node", "_node")
