@@ -41,7 +41,7 @@ SPARE = 2  # blocks beyond the most differences, per SPARE_PER blocks, so that e
 SPARE_PER = 16
 SHORT_LIST = 6  # nodes of a list that are compared in all pairs at once
 LEADERS = 4  # of a group whose nodes share many lists
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 2
 BROADCAST_SHINGLES = 4_000_000
 BROADCAST_IDS = 1_000_000
 
@@ -296,37 +296,48 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame
     sets = spark.read.parquet(f"{path}/sets")
 
     # Each turn links the components found so far; x and y are those of a and b.
-    compared = pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y"))
     listed = listed.withColumn("component", F.col("node"))
-    merged = None
-    for turn in range(LEADER_ROUNDS + 2):
-        links = _alike_pairs(compared, sets, few_b=0 < turn <= LEADER_ROUNDS)
+    grouped = described.withColumn("group", F.when(F.col("n_shingles") > 0, F.col("node")))
+    for turn in range(LEADER_ROUNDS + 1):
+        by_leader = turn < LEADER_ROUNDS
+        found = _leader_pairs(listed, turn) if by_leader else _pairs_apart(listed)
+        found.distinct().write.parquet(f"{path}/compared-{turn}")
+        links = _alike_pairs(spark.read.parquet(f"{path}/compared-{turn}"), sets, few_b=by_leader)
+        if not turn:
+            links = links.unionByName(_alike_pairs(pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y")), sets))
         connected_components(links, "x", "y").write.parquet(f"{path}/merged-{turn}")
-        latest = spark.read.parquet(f"{path}/merged-{turn}")
-        merged = merged.unionByName(latest) if merged else latest
-        if turn > LEADER_ROUNDS:
+        latest = spark.read.parquet(f"{path}/merged-{turn}").select(F.col("node").alias("_before"), F.col("component").alias("_now"))
+        grouped = _renamed(grouped, "group", latest)
+        if not by_leader:
             break
-        latest = latest.select(F.col("node").alias("component"), F.col("component").alias("now"))
-        named = listed.join(latest, "component", "left").select("key", "node", F.coalesce("now", "component").alias("component"))
+        named = _renamed(listed, "component", latest)
         apart = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
         named.join(apart, "key", "left_semi").write.parquet(f"{path}/apart-{turn}")
         listed = spark.read.parquet(f"{path}/apart-{turn}")
         if listed.isEmpty():
             break
-        if turn < LEADER_ROUNDS:
-            rank = F.xxhash64("node", F.pmod("key", F.lit(LEADERS)), F.lit(turn))
-            leaders = listed.groupBy("key").agg(F.min_by(F.struct("node", "component"), rank).alias("leader"))
-            found = listed.join(leaders, "key").filter("component != leader.component")
-            found = found.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("component").alias("x"), F.col("leader.component").alias("y"))
-        else:
-            found = listed.alias("l").join(listed.alias("r"), "key").filter("l.component < r.component")
-            found = found.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.component").alias("x"), F.col("r.component").alias("y"))
-        compared = found.distinct()
-
-    # Components in terms of nodes, then of the smallest doc_id in each.
-    labels = connected_components(merged, "node", "component")
-    named = filled.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "doc_id")
-    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    of_node = named.select("node", "group").distinct().join(smallest, "group").withColumnRenamed("node", "_node")
-    joined = described.join(of_node, (F.col("node") == F.col("_node")) & (F.col("n_shingles") > 0), "left")
+
+    # A document alone in its group is its own component.
+    shared_groups = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).filter("n > 1")
+    joined = grouped.join(shared_groups.drop("n"), "group", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group", "text_hash")
+
+
+def _renamed(rows: DataFrame, name: str, latest: DataFrame) -> DataFrame:
+    """``rows`` with the component in column ``name`` replaced by the one that it is now part of."""
+    joined = rows.join(latest, F.col(name) == F.col("_before"), "left")
+    return joined.withColumn(name, F.coalesce("_now", name)).drop("_before", "_now")
+
+
+def _leader_pairs(listed: DataFrame, turn: int) -> DataFrame:
+    """(a, b, x, y): every node of a list with the list's leader, if their components x and y differ."""
+    rank = F.xxhash64("node", F.pmod("key", F.lit(LEADERS)), F.lit(turn))
+    leaders = listed.groupBy("key").agg(F.min_by(F.struct("node", "component"), rank).alias("leader"))
+    found = listed.join(leaders, "key").filter("component != leader.component")
+    return found.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("component").alias("x"), F.col("leader.component").alias("y"))
+
+
+def _pairs_apart(listed: DataFrame) -> DataFrame:
+    """(a, b, x, y): all pairs of nodes that share a list but no component."""
+    found = listed.alias("l").join(listed.alias("r"), "key").filter("l.component < r.component")
+    return found.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.component").alias("x"), F.col("r.component").alias("y"))
