@@ -9,10 +9,11 @@ than two alike sets can differ in, so such sets have a block in common.  The
 boundary between light and heavy is where the keys of all sets are fewest.
 
 Documents with equal sets are one node of the link graph.  In a long list every
-node is first compared with a few leaders, in several rounds, which mostly joins
-the list into one component; only nodes that are then still apart are compared
-with each other, so large groups of near copies need no comparison of all pairs,
-and no link between components is missed.
+node is first compared with a few leaders, which mostly joins near copies into one
+component.  Nodes that are then still apart have inverted lists of their rarest
+shingles, and only those that meet there are compared, so neither large groups of
+near copies nor common passages need a comparison of all pairs, and no link
+between components is missed.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ SPARE_PER = 16
 SHORT_LIST = 6  # nodes of a list that are compared in all pairs at once
 LEADERS = 4  # of a group whose nodes share many lists
 LEADER_ROUNDS = 2
+COUNTED_BITS = 18  # of the hash buckets that shingles are counted in
 BROADCAST_SHINGLES = 4_000_000
 BROADCAST_IDS = 1_000_000
 
@@ -300,7 +302,7 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame
     grouped = described.withColumn("group", F.when(F.col("n_shingles") > 0, F.col("node")))
     for turn in range(LEADER_ROUNDS + 1):
         by_leader = turn < LEADER_ROUNDS
-        found = _leader_pairs(listed, turn) if by_leader else _pairs_apart(listed)
+        found = _leader_pairs(listed, turn) if by_leader else _pairs_apart(listed, sets)
         found.distinct().write.parquet(f"{path}/compared-{turn}")
         links = _alike_pairs(spark.read.parquet(f"{path}/compared-{turn}"), sets, few_b=by_leader)
         if not turn:
@@ -337,7 +339,54 @@ def _leader_pairs(listed: DataFrame, turn: int) -> DataFrame:
     return found.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("component").alias("x"), F.col("leader.component").alias("y"))
 
 
-def _pairs_apart(listed: DataFrame) -> DataFrame:
-    """(a, b, x, y): all pairs of nodes that share a list but no component."""
-    found = listed.alias("l").join(listed.alias("r"), "key").filter("l.component < r.component")
-    return found.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.component").alias("x"), F.col("r.component").alias("y"))
+def _pairs_apart(listed: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, x, y): pairs of listed nodes in different components x and y that may be alike.
+
+    Sorted by any common order, alike sets share one of their first shingles.
+    The order is by how often shingles occur, rare ones first, so that nodes that
+    only have a common passage do not meet.
+    """
+    nodes = listed.select("node", "component").distinct()
+    chosen = sets.join(nodes, "node").select("node", "component", "shingles")
+
+    def bucket(found: np.ndarray) -> np.ndarray:
+        return (mix(found.view(np.uint64)) >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount(bucket(batch["shingles"].flatten().to_numpy()), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    # A table of fixed size: shingles are counted by hash bucket.
+    counts = chosen.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(1 << COUNTED_BITS, np.int64)
+    often[counts["bucket"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch["shingles"].flatten().to_numpy()
+            n = batch["shingles"].value_lengths().to_numpy().astype(np.int64)
+            owner = np.repeat(np.arange(len(n)), n)
+            order = np.lexsort((found, often[bucket(found)], owner))
+            left = np.repeat(np.cumsum(n), n) - np.arange(len(found))  # shingles from this one on
+            early = ALIKE.denominator * left >= ALIKE.numerator * n[owner]
+            at = pa.array(owner[early])
+            columns = [batch["node"].take(at), batch["component"].take(at), pa.array(found[order][early]), pa.array(n[owner][early]), pa.array(left[early])]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "component", "shingle", "n", "left"])
+
+    path = scratch_path(listed.sparkSession, "rare")
+    chosen.mapInArrow(first_shingles, "node long, component long, shingle long, n long, left long").write.parquet(path)
+    rare = listed.sparkSession.read.parquet(path)
+    both, part = ALIKE.numerator + ALIKE.denominator, ALIKE.numerator
+    small = rare.filter(both * F.col("left") >= 2 * part * F.col("n")).alias("s")
+    needed = part * (F.col("s.n") + F.col("l.n"))
+    may_be_alike = (
+        (F.col("s.shingle") == F.col("l.shingle"))
+        & (F.col("s.component") != F.col("l.component"))
+        & (F.struct("s.n", "s.node") < F.struct("l.n", "l.node"))
+        & (both * F.least("s.left", "l.left") >= needed)
+    )
+    found = small.join(rare.alias("l"), may_be_alike)
+    return found.select(F.col("s.node").alias("a"), F.col("l.node").alias("b"), F.col("s.component").alias("x"), F.col("l.component").alias("y"))
