@@ -8,6 +8,8 @@ stage's documents.  All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from sitecat.llm.jobs import BYTE_LEVEL
 from sitecat.session import scratch_path
 
 END_ID = 50256
+COPY_WORDS, COPY_ALIKE = 5, Fraction(4, 5)  # near copies share this much of their runs of so many words
 
 
 def quality_rules(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -42,7 +45,7 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, root: str) -> Data
 
 def near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest doc_id, and all without words."""
-    linked = jaccard.link_documents(documents)
+    linked = jaccard.link_documents(documents, COPY_WORDS, COPY_ALIKE)
     own = F.struct("doc_id", "text_hash")
     groups = linked.filter("n_shingles > 0").select(own.alias("own"), F.col("group").alias("group")).distinct()
     first = groups.groupBy("group").agg(F.min("own").alias("first"))

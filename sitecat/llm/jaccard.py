@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
-from math import ceil, comb, floor
+from math import ceil, comb, exp, floor
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,8 @@ SHINGLE_WORDS = 4
 ALIKE = Fraction(85, 100)
 LIGHTEST, HEAVIEST = 12, 24  # sizes between which the boundary is sought
 SPARE = 2  # blocks beyond the most differences, per SPARE_PER blocks, so that empty blocks do no harm
-SPARE_PER = 16
+SPARE_PER = 16  # at most
+LEAST_ALIKE = Fraction(3, 4)  # less alike sets differ in about as many blocks as they fill
 SHORT_LIST = 6  # nodes of a list that are compared in all pairs at once
 LEADERS = 4  # of a group whose nodes share many lists
 LEADER_ROUNDS = 2
@@ -75,10 +76,17 @@ def size_classes(largest: int, alike: Fraction = ALIKE) -> np.ndarray:
     return np.array([*first, int(first[-1] / alike) + 1, int(first[-1] / alike / alike) + 2])
 
 
+@cache
+def spare_per(alike: Fraction = ALIKE) -> int:
+    """Blocks for each spare one, such that even the smallest sets of a deal leave fewer blocks empty than are spare."""
+    filling = float(alike**2 * (1 + alike) / (2 * (1 - alike)))  # shingles of such a set for each difference
+    return next(per for per in range(SPARE_PER, 0, -1) if (per + 1) * exp(-filling * per / (per + 1)) <= 0.75)
+
+
 def block_counts(classes: np.ndarray, alike: Fraction = ALIKE) -> tuple[np.ndarray, np.ndarray]:
     """(most differences of two alike sets, blocks) for each class of the larger set."""
     most = np.array([int((1 - alike) * 2 * (int(end) - 1) / (1 + alike)) for end in classes[1:]])
-    return most, most + SPARE + most // SPARE_PER
+    return most, most + SPARE + most // spare_per(alike)
 
 
 class _Sets:
@@ -97,7 +105,7 @@ class _Sets:
         self.names = mix(sums[self.ends] - sums[self.ends - self.counts] + self.counts.astype(np.uint64)).view(np.int64)
 
 
-def _block_keys(sets: _Sets, chosen: np.ndarray, ahead: int) -> tuple[np.ndarray, np.ndarray]:
+def _block_keys(sets: _Sets, chosen: np.ndarray, ahead: int, alike: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """(set, key) of every block of the chosen sets, in the class of their size or the one ``ahead``.
 
     Two sets might agree on nothing but blocks that both have empty.  A set with
@@ -106,9 +114,9 @@ def _block_keys(sets: _Sets, chosen: np.ndarray, ahead: int) -> tuple[np.ndarray
     either of them has few.
     """
     counts = sets.counts
-    classes = size_classes(int(counts.max(initial=1)))
+    classes = size_classes(int(counts.max(initial=1)), alike)
     at = np.searchsorted(classes, counts, "right") - 1 + ahead
-    most, blocks = block_counts(classes)
+    most, blocks = block_counts(classes, alike)
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     deal = 0
     while len(chosen):
@@ -133,14 +141,14 @@ def _block_keys(sets: _Sets, chosen: np.ndarray, ahead: int) -> tuple[np.ndarray
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _subset_keys(sets: _Sets, chosen: np.ndarray, boundary: int) -> tuple[list[int], list[int]]:
+def _subset_keys(sets: _Sets, chosen: np.ndarray, boundary: int, alike: Fraction) -> tuple[list[int], list[int]]:
     """(set, key) of the subsets that the chosen light sets may share with light sets of other or equal size."""
     owners, keys = [], []
     for i in chosen.tolist():
         n = int(sets.counts[i])
         elements = mix(sets.found[sets.ends[i] - n : sets.ends[i]])
-        for m in partner_sizes(n):
-            size = shared(n, m)
+        for m in partner_sizes(n, alike):
+            size = shared(n, m, alike)
             if m > boundary or size > min(n, m) or n == m == size:
                 continue
             subsets = np.array(list(combinations(range(n), size)))
@@ -165,20 +173,20 @@ def shingle_sets(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     return hashed.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, node long")
 
 
-def _choose_boundary(described: DataFrame) -> int:
+def _choose_boundary(described: DataFrame, alike: Fraction) -> int:
     """The largest light size, such that subsets and blocks are fewest in all."""
     sizes = described.filter(F.col("n_shingles").between(LIGHTEST + 1, HEAVIEST)).groupBy("n_shingles").count().collect()
-    classes = size_classes(HEAVIEST)
-    blocks = block_counts(classes)[1]
+    classes = size_classes(HEAVIEST, alike)
+    blocks = block_counts(classes, alike)[1]
     saved = {HEAVIEST - k: 0 for k in range(HEAVIEST - LIGHTEST + 1)}
     for row in sizes:
         n, at = row["n_shingles"], int(np.searchsorted(classes, row["n_shingles"], "right")) - 1
         for boundary in saved:
-            saved[boundary] += row["count"] * (int(blocks[at] + blocks[at + 1]) - subset_count(n)) * (n <= boundary)
+            saved[boundary] += row["count"] * (int(blocks[at] + blocks[at + 1]) - subset_count(n, alike)) * (n <= boundary)
     return max(saved, key=lambda boundary: (saved[boundary], -boundary))
 
 
-def _lists(documents: DataFrame, boundary: int, size: int) -> DataFrame:
+def _lists(documents: DataFrame, boundary: int, size: int, alike: Fraction) -> DataFrame:
     """(key, node) of all lists with two nodes or more; short lists come as pairs (node, other) without a key."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +199,9 @@ def _lists(documents: DataFrame, boundary: int, size: int) -> DataFrame:
                     seen.clear()
                 counts = sets.counts[fresh]
                 light = fresh[counts <= boundary]
-                meets_heavy = fresh[counts > float(ALIKE) * boundary]
-                owners, keys = _subset_keys(sets, light, boundary)
-                parts = [(np.array(owners, np.int64), np.array(keys, np.uint64)), *(_block_keys(sets, meets_heavy, ahead) for ahead in (0, 1))]
+                meets_heavy = fresh[counts > float(alike) * boundary]
+                owners, keys = _subset_keys(sets, light, boundary, alike)
+                parts = [(np.array(owners, np.int64), np.array(keys, np.uint64)), *(_block_keys(sets, meets_heavy, ahead, alike) for ahead in (0, 1))]
                 owner, key = (np.concatenate(x) for x in zip(*parts))
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(sets.names[owner])], ["key", "node"])
 
@@ -230,7 +238,7 @@ def _runs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([key, pa.array(np.concatenate([pairs[:, 0], node[long]])), other], ["key", "node", "other"])
 
 
-def _alike_pairs(pairs: DataFrame, sets: DataFrame, few_b: bool = False) -> DataFrame:
+def _alike_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction, few_b: bool = False) -> DataFrame:
     """(x, y) of the pairs (a, b, x, y) whose sets a and b are alike; ``few_b``: b takes few values, whose sets may fit into memory."""
 
     @F.arrow_udf("long")
@@ -249,23 +257,25 @@ def _alike_pairs(pairs: DataFrame, sets: DataFrame, few_b: bool = False) -> Data
         elements = second.agg(F.sum(F.size("of_b"))).first()[0] or 0
         second = F.broadcast(second) if elements <= BROADCAST_SHINGLES else second
     n, m = F.size("of_a"), F.size("of_b")
-    possible = pairs.join(first, "a").join(second, "b").filter(ALIKE.numerator * F.greatest(n, m) <= ALIKE.denominator * F.least(n, m))
+    possible = pairs.join(first, "a").join(second, "b").filter(alike.numerator * F.greatest(n, m) <= alike.denominator * F.least(n, m))
     both = common("of_a", "of_b")
     checked = possible.select("x", "y", (n + m).alias("sizes"), both.alias("both"))
-    return checked.filter(ALIKE.denominator * F.col("both") >= ALIKE.numerator * (F.col("sizes") - F.col("both"))).select("x", "y")
+    return checked.filter(alike.denominator * F.col("both") >= alike.numerator * (F.col("sizes") - F.col("both"))).select("x", "y")
 
 
-def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS, alike: Fraction = ALIKE) -> DataFrame:
     """(doc_id, n_shingles, component_id, group, text_hash) of every document.
 
     A document's set holds the distinct runs of ``size`` words, with A-Z in
     lower case, or its whole word sequence if that is shorter.  Documents whose
-    sets have a Jaccard similarity of 0.85 or more are linked; component_id is
-    the smallest doc_id that links lead to, and ``group`` names the component even
-    where rows of several groups share a doc_id.  text_hash is Spark's xxhash64
+    sets have a Jaccard similarity of ``alike`` or more, 3/4 at least, are linked;
+    component_id is the smallest doc_id that links lead to, and ``group`` names the
+    component even where rows of several groups share a doc_id.  text_hash is Spark's xxhash64
     of the text, which tells such rows apart.  Null, empty and blank texts have
     no shingles and are linked with nothing.  Repeated rows all stay.
     """
+    if not LEAST_ALIKE <= alike < 1:
+        raise ValueError(f"alike must be from {LEAST_ALIKE} to below 1, not {alike}")
     spark = documents.sparkSession
     ship(spark)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
@@ -274,7 +284,7 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame
     described = spark.read.parquet(f"{path}/described")
     filled = described.filter("n_shingles > 0")
 
-    _lists(rows, _choose_boundary(filled), size).write.parquet(f"{path}/lists")
+    _lists(rows, _choose_boundary(filled, alike), size, alike).write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
     listed = lists.filter("key is not null").select("key", "node")
     pairs = lists.filter("key is null").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
@@ -302,11 +312,11 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame
     grouped = described.withColumn("group", F.when(F.col("n_shingles") > 0, F.col("node")))
     for turn in range(LEADER_ROUNDS + 1):
         by_leader = turn < LEADER_ROUNDS
-        found = _leader_pairs(listed, turn) if by_leader else _pairs_apart(listed, sets)
+        found = _leader_pairs(listed, turn) if by_leader else _pairs_apart(listed, sets, alike)
         found.distinct().write.parquet(f"{path}/compared-{turn}")
-        links = _alike_pairs(spark.read.parquet(f"{path}/compared-{turn}"), sets, few_b=by_leader)
+        links = _alike_pairs(spark.read.parquet(f"{path}/compared-{turn}"), sets, alike, few_b=by_leader)
         if not turn:
-            links = links.unionByName(_alike_pairs(pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y")), sets))
+            links = links.unionByName(_alike_pairs(pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y")), sets, alike))
         connected_components(links, "x", "y").write.parquet(f"{path}/merged-{turn}")
         latest = spark.read.parquet(f"{path}/merged-{turn}").select(F.col("node").alias("_before"), F.col("component").alias("_now"))
         grouped = _renamed(grouped, "group", latest)
@@ -339,7 +349,7 @@ def _leader_pairs(listed: DataFrame, turn: int) -> DataFrame:
     return found.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("component").alias("x"), F.col("leader.component").alias("y"))
 
 
-def _pairs_apart(listed: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_apart(listed: DataFrame, sets: DataFrame, alike: Fraction) -> DataFrame:
     """(a, b, x, y): pairs of listed nodes in different components x and y that may be alike.
 
     Sorted by any common order, alike sets share one of their first shingles.
@@ -371,7 +381,7 @@ def _pairs_apart(listed: DataFrame, sets: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(len(n)), n)
             order = np.lexsort((found, often[bucket(found)], owner))
             left = np.repeat(np.cumsum(n), n) - np.arange(len(found))  # shingles from this one on
-            early = ALIKE.denominator * left >= ALIKE.numerator * n[owner]
+            early = alike.denominator * left >= alike.numerator * n[owner]
             at = pa.array(owner[early])
             columns = [batch["node"].take(at), batch["component"].take(at), pa.array(found[order][early]), pa.array(n[owner][early]), pa.array(left[early])]
             yield pa.RecordBatch.from_arrays(columns, ["node", "component", "shingle", "n", "left"])
@@ -379,7 +389,7 @@ def _pairs_apart(listed: DataFrame, sets: DataFrame) -> DataFrame:
     path = scratch_path(listed.sparkSession, "rare")
     chosen.mapInArrow(first_shingles, "node long, component long, shingle long, n long, left long").write.parquet(path)
     rare = listed.sparkSession.read.parquet(path)
-    both, part = ALIKE.numerator + ALIKE.denominator, ALIKE.numerator
+    both, part = alike.numerator + alike.denominator, alike.numerator
     small = rare.filter(both * F.col("left") >= 2 * part * F.col("n")).alias("s")
     needed = part * (F.col("s.n") + F.col("l.n"))
     may_be_alike = (

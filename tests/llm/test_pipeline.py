@@ -17,3 +17,14 @@ def test_one_of_each_group_stays(spark, sf0001, odd_documents):
     ids = [i for i, _ in kept]
     assert 53 in ids and not {54, 55, 62} & set(ids)
     assert ids.count(61) == 2 and {None, 50, 51, 52} <= set(ids)
+
+
+def test_near_copies_with_a_few_changed_words_go(spark, sf0001):
+    words = [f"w{i}" for i in range(96)]
+    near, far = list(words), list(words)
+    near[20] = near[60] = "new"
+    far[20] = far[50] = far[80] = "new"
+    texts = [" ".join(words), " ".join(near), " ".join(far)]
+    for other, stay in ((1, [0]), (2, [0, 2])):
+        documents = spark.createDataFrame([(i, texts[i]) for i in (0, other)], "doc_id long, text string")
+        assert sorted(r["doc_id"] for r in corpus_pipeline.near_copies(spark, documents, sf0001).collect()) == stay

@@ -4,8 +4,10 @@ import math
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sitecat.llm import fingerprints, jaccard, lattice, line_dedup
@@ -15,16 +17,16 @@ def key(row):
     return (row[0] is not None, row)
 
 
-def components(rows):
+def components(rows, size=4, alike=Fraction(85, 100)):
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
             both = len(a & sets[j])
-            if a and both and 100 * both >= 85 * len(a | sets[j]) and group[i] != group[j]:
+            if a and both and both >= alike * len(a | sets[j]) and group[i] != group[j]:
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     return [(rows[i][0], len(sets[i]), min((r[0] for r, g in zip(rows, group) if g == group[i] and r[0] is not None), default=None)) for i in range(len(rows))]
@@ -36,7 +38,8 @@ def test_links_match_all_pairs(spark, odd_documents, no_documents, odd_texts):
     assert jaccard.link_documents(no_documents).count() == 0
 
 
-def test_small_and_edited_sets_lose_no_link(spark):
+@pytest.mark.parametrize("limits", [(4, Fraction(85, 100)), (5, Fraction(4, 5))])
+def test_small_and_edited_sets_lose_no_link(spark, limits):
     rng = random.Random(3)
     texts = []
     for _ in range(60):
@@ -46,8 +49,22 @@ def test_small_and_edited_sets_lose_no_link(spark):
             at = rng.choice([0, len(words), rng.randint(0, len(words))])
             words = words[:at] + rng.choice([[], [f"z{rng.randint(0, 9)}"]]) + words[at + rng.randint(0, 1) :]
     rows = list(enumerate(texts))
-    found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "component_id")
-    assert sorted(map(tuple, found.collect())) == sorted(components(rows))
+    found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), *limits).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, found.collect())) == sorted(components(rows, *limits))
+
+
+def test_long_sets_of_a_lower_similarity_are_linked(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in (60, 150, 400, 1500, 6000, 40000):
+        words = [str(rng.random()) for _ in range(n)]
+        for edits in (0, n // 50, n // 42, n // 30):
+            changed = list(words)
+            for at in rng.sample(range(n), edits):
+                changed[at] = "new"
+            rows.append((len(rows), " ".join(changed)))
+    found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, Fraction(4, 5))
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == components(rows, 5, Fraction(4, 5))
 
 
 def kept_lines(rows):
