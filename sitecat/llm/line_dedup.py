@@ -1,6 +1,7 @@
 """Removes lines that repeat an earlier line of the corpus, up to one edited word.
 
-Lines are compared as word sequences, with case and spacing left aside.  For
+Lines are compared as word sequences, with case and spacing left aside.  In
+scripts that put no blanks between words, every character counts as a word.  For
 every word of a line, the line without that word is a variant; so is the line
 with a gap at any place.  Two lines are within one inserted, deleted or replaced
 word exactly when they share a variant, so lines are joined on hashed variants
@@ -18,17 +19,20 @@ from pyspark.sql import functions as F
 from sitecat.llm.documents import text_of
 from sitecat.session import scratch_path
 
-FEWEST_WORDS = 5  # shorter lines always stay
 FEWEST_WORDS_EDITED = 10  # shorter lines are only compared whole
 BROADCAST_LINES = 1_000_000
+BLANKS = " \t\r\f\x0b"
+UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, tie, line, words) of every line with enough words; ``tie`` tells documents with one doc_id apart."""
+    """(doc_id, tie, line, words) of every line that is not blank; ``tie`` tells documents with one doc_id apart."""
     rows = documents.select("doc_id", text_of().alias("text")).withColumn("tie", F.xxhash64("text"))
     split = rows.select("doc_id", "tie", F.posexplode(F.split("text", "\n")).alias("line", "of"))
-    worded = split.withColumn("words", F.split(F.lower(F.btrim("of", F.lit(" \t\r\f\x0b"))), r"\s+"))
-    return worded.filter(F.size("words") >= FEWEST_WORDS).select("doc_id", "tie", "line", "words")
+    filled = split.filter(F.btrim("of", F.lit(BLANKS)) != "")
+    # Only text beyond ASCII is searched for characters to set apart.
+    spaced = F.when(F.octet_length("of") > F.char_length("of"), F.regexp_replace("of", UNSPACED, " $0 ")).otherwise(F.col("of"))
+    return filled.select("doc_id", "tie", "line", F.split(F.lower(F.btrim(spaced, F.lit(BLANKS))), r"\s+").alias("words"))
 
 
 def _halves(words: Column) -> Column:

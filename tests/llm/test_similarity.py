@@ -72,15 +72,14 @@ def kept_lines(rows):
     for i, text in rows:
         kept = []
         for line in text.split("\n"):
-            words = tuple(re.sub(r"\s+", " ", line).strip(" ").lower().split(" "))
+            words = tuple(re.sub("([\u3040-\u30ff\u4e00-\u9fff])", r" \1 ", line).lower().split())
             n, own = len(words), set()
             if n >= 10:
                 own = {(n, j, words[:j], words[j + 1 :]) for j in range(n)} | {(n + 1, j, words[:j], words[j:]) for j in range(n + 1)}
-            if n < 5 or words not in seen and not own & variants:
+            if not n or words not in seen and not own & variants:
                 kept.append(line)
-            if n >= 5:
-                seen.add(words)
-                variants |= own
+            seen.add(words)
+            variants |= own
         out.append((i, "\n".join(kept)))
     return out
 
@@ -104,6 +103,16 @@ def test_lines_match_all_variants(spark, odd_documents, no_documents):
     assert line_dedup.remove_repeated_lines(no_documents).count() == 0
 
 
+def test_short_lines_and_lines_without_blanks(spark):
+    """The lines are made up for the test."""
+    long, short = "古い塔は丘の上に立っている。", "塔は古い。"
+    lines = ["All rights reserved.", "", "Menu", long, short, "塔", "  ", "}", "all  rights RESERVED.", "", "menu ", long.replace("丘", "山"), short.replace("塔", "橋"), short, "  ", "}", "Menus"]
+    rows = [(0, "\n".join(lines)), (1, "Menu"), (2, "\n".join([long, "new"])), (3, "\n\n")]
+    cleaned = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect()
+    first = [*lines[:8], "", short.replace("塔", "橋"), "  ", "Menus"]
+    assert sorted(map(tuple, cleaned)) == kept_lines(rows) == [(0, "\n".join(first)), (1, ""), (2, "new"), (3, "\n\n")]
+
+
 def test_one_edit(spark):
     cases = [("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a c", True), ("b c", "a b c", True), ("a b c", "c b a", False), ("a b", "a b c d", False)]
     rows = spark.createDataFrame([(a.split(), b.split(), x) for a, b, x in cases], "a array<string>, b array<string>, x boolean")
