@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecat.llm import attention_quality, decision_list, fingerprints, jaccard, lattice, line_dedup, packing, pieces, url_filter, wavelet
+from sitecat.llm import attention_quality, decision_list, fingerprints, hadamard_clusters, jaccard, lattice, line_dedup, packing, pieces, url_filter, wavelet
 from sitecat.llm.documents import fold, load, tokenizer_path
+from sitecat.llm.personal_data import with_personal_data
 from sitecat.session import scratch_path
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 SCORED_PIECES = "piece_bpe_32k.model"
+BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +104,20 @@ def linked_documents(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return line_dedup.remove_repeated_lines(load(spark, root).select("doc_id", "text"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, how far it lies from the centroid, and how compact the clusters are."""
+    assigned, centroids = hadamard_clusters.cluster_vectors(load(spark, root, "embeddings"))
+    found = hadamard_clusters.with_spread(assigned, centroids)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Count and place the personal data of every document: by format alone, and with what nearby words reveal."""
+    found = with_personal_data(load(spark, root).select("doc_id", "text"))
+    certain = F.filter("personal_data", lambda s: s["by_format"] & s["kind"].isin(*BASE_KINDS))
+    rows = found.select("doc_id", "personal_data", certain.alias("certain"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return rows.select("doc_id", *map(number, BASE_KINDS), F.sha2(listed("certain"), 256).alias("base_sha256"), listed("personal_data").alias("spans"))
