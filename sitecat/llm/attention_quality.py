@@ -68,6 +68,11 @@ def passage_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return owner, out
 
 
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Their product, row by row: a fast matrix product rounds a row differently beside other rows."""
+    return np.einsum("ij,jk->ik", rows, weights)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -86,13 +91,13 @@ class AttentionModel:
         p = self.p
         starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         group = np.cumsum(np.append(False, owner[1:] != owner[:-1]))
-        h = np.tanh(x @ p["encode"] + p["encode_bias"])
-        t, g = np.tanh(h @ p["tanh"]), _sigmoid(h @ p["gate"])
-        raw = (t * g @ p["attend"])[:, 0]
+        h = np.tanh(_times(x, p["encode"]) + p["encode_bias"])
+        t, g = np.tanh(_times(h, p["tanh"])), _sigmoid(_times(h, p["gate"]))
+        raw = _times(t * g, p["attend"])[:, 0]
         weight = np.exp(raw - np.maximum.reduceat(raw, starts)[group])
         weight /= np.add.reduceat(weight, starts)[group]
         z = np.add.reduceat(weight[:, None] * h, starts)
-        return _sigmoid((z @ p["score"])[:, 0] + p["score_bias"][0]), z, weight, h, t, g, starts, group
+        return _sigmoid(_times(z, p["score"])[:, 0] + p["score_bias"][0]), z, weight, h, t, g, starts, group
 
     def _gradients(self, x: np.ndarray, owner: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         p = self.p
