@@ -4,22 +4,24 @@ Within a kind, requests are judged against the catalogue as it stands before
 that kind (see :mod:`sitecat.operators.workflow`).  Kinds run in the order a
 record moves through review: creates, edits, submits, returns, approvals,
 deletions, then user administration, each against the catalogue the
-previous kind produced.  Tables a step changed are checkpointed before the
-next step, which keeps every plan small and makes a lost executor recompute
-one step instead of the whole batch.
+previous kind produced.  Each step stores the rows it adds and the keys it removes,
+and the next one reads the catalogue merged with them: plans stay small, a
+lost executor recomputes one step, and rows that stay are never written.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.operators import users, workflow
-from sitecat.session import checkpoint_root
+from sitecat.operators import activity, users, workflow
+from sitecat.session import scratch_path
 from sitecat.sources.catalog import Catalog
+from sitecat.sources.changes import StoredChanges, with_stored_changes
 
 STEPS = [
     ("assets/create", workflow.create_assets),
@@ -41,45 +43,38 @@ STEPS = [
     ("users/upsert", users.upsert_users),
 ]
 
-# Outcomes that the activity log records: creates, edits, deletions, approvals.
-LOGGED = {
-    "assets/create", "assets/edit", "assets/approve", "assets/delete", "assets/delete_draft",
-    "links/create", "links/edit", "links/approve", "links/delete", "links/delete_draft",
-}
-
 
 @dataclass(frozen=True)
 class BatchResult:
-    catalog: Catalog
+    """What a batch changed in the catalogue ``before``, its outcomes and its rows for the activity log."""
+
+    before: Catalog
+    changes: StoredChanges
     outcomes: DataFrame
     log: DataFrame
 
-
-def apply_change_batch(cat: Catalog, requests: DataFrame) -> BatchResult:
-    """Apply every change request of the log; return the new catalogue,
-    per-request outcomes (request_id, endpoint, accepted, reason) and log rows."""
-    checkpoint_root(cat.assets.sparkSession)
-    reqs = requests.dropDuplicates(["request_id"]).checkpoint()
-    outcomes = []
-    current = cat
-    for endpoint, op in STEPS:
-        result = op(current, reqs)
-        # Outcomes read the operator's checkpointed judgements, so their plans stay small.
-        outcomes.append(result.outcomes.select("request_id", F.lit(endpoint).alias("endpoint"), "accepted", "reason"))
-        current = workflow.checkpoint_changes(current, result.catalog)
-    all_outcomes = reduce(DataFrame.unionByName, outcomes)
-    return BatchResult(current, all_outcomes, event_log_rows(all_outcomes, reqs))
+    @property
+    def catalog(self) -> Catalog:
+        return with_stored_changes(self.before, [self.changes])
 
 
-def event_log_rows(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
-    """One log row per create, edit, delete or approve outcome.
+def apply_change_batch(cat: Catalog, requests: DataFrame, out_root: str | None = None, batch: int = 0) -> BatchResult:
+    """Apply every change request of the log, step by step.
 
-    The title names the endpoint and tells success from rejection; the text
-    records the request, its actor and the reason.
+    The changes are stored under the new folder ``out_root``, by default one in the
+    scratch folder; later batches of one catalogue need higher ``batch`` numbers.
+    Outcomes have request_id, endpoint, accepted and reason.
     """
-    logged = outcomes.filter(F.col("endpoint").isin(*sorted(LOGGED)))
-    r = requests.select("request_id", "actor_id", "received_at")
-    rows = logged.join(r, "request_id")
-    title = F.concat(F.col("endpoint"), F.when(F.col("accepted"), F.lit(" ok")).otherwise(F.lit(" rejected")))
-    body = F.to_json(F.struct("request_id", "actor_id", "accepted", "reason"), {"ignoreNullFields": "false"})
-    return rows.select(title.alias("title"), body.alias("text"), F.col("received_at").alias("ts"))
+    spark = cat.assets.sparkSession
+    root = out_root or scratch_path(spark, "batch")
+    requests.dropDuplicates(["request_id"]).write.mode("errorifexists").parquet(os.path.join(root, "requests"))
+    reqs = spark.read.schema(requests.schema).parquet(os.path.join(root, "requests"))
+    parsed = workflow.parse_once(reqs)
+    stored, outcomes = StoredChanges(root), []
+    for step, (endpoint, operate) in enumerate(STEPS):
+        result = operate(with_stored_changes(cat, [stored]), reqs if endpoint == users.ENDPOINT else parsed)
+        stored = stored.add(result.changes, batch * len(STEPS) + step)
+        outcomes.append(result.outcomes.withColumn("endpoint", F.lit(endpoint)))
+    all_outcomes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outcomes)
+    log = activity.event_rows(all_outcomes.filter(F.col("endpoint").isin(activity.LOGGED)).drop("endpoint"), parsed, cat.users)
+    return BatchResult(cat, stored.seal(spark), all_outcomes.select("request_id", "endpoint", "accepted", "reason"), log)

@@ -28,9 +28,12 @@ def ordered_positions(
     order: list[Column],
     group_cols: list[str] | None = None,
     name: str = "position",
+    as_type: str = "int",
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of each row in ``order``, within ``group_cols``.
 
+    Ranks that may pass two billion need ``as_type`` bigint.
+
     ``order`` must make the order total (end with a unique key); the sort
     columns are Column sort expressions such as ``F.col("id").asc()``.
     """
@@ -60,7 +63,7 @@ def ordered_positions(
         pos = F.col("_global") - F.col("_start") + 1
     else:
         pos = F.col("_global")
-    return ranked.withColumn(name, pos.cast("int")).drop("_pid", "_place", "_offset", "_global", "_start", "_rows")
+    return ranked.withColumn(name, pos.cast(as_type)).drop("_pid", "_place", "_offset", "_global", "_start", "_rows")
 
 
 def top_k_per_group(

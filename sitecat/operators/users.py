@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from sitecat.operators.rangejoin import range_join
 from sitecat.operators.ranking import ordered_positions
-from sitecat.operators.workflow import ChangeResult, assign_link_ids, judge, settle, upsert
+from sitecat.operators.workflow import ChangeResult, assign_link_ids, judge, settle
 from sitecat.session import checkpoint_root
 from sitecat.sources import requests as rq
 from sitecat.sources.catalog import Catalog
+from sitecat.sources.changes import TableChange
 from sitecat.sources.schemas import USERS
 
 ENDPOINT = "users/upsert"
@@ -123,7 +124,7 @@ def upsert_users(cat: Catalog, requests: DataFrame) -> ChangeResult:
     losers = _outrun(mods.join(j.filter("accepted").select("request_id"), "request_id", "left_semi").select("request_id", "uid"))
     j = j.join(losers.withColumn("_lost", F.lit(True)), "request_id", "left")
     j = j.withColumn("reason", F.when(F.col("accepted") & F.col("_lost").isNotNull(), F.lit("conflict")).otherwise(F.col("reason")))
-    j = settle(j.withColumn("accepted", F.col("reason").isNull()))
+    j = settle(j.select("request_id", "reason", F.col("reason").isNull().alias("accepted")))
     ok = j.filter("accepted").select("request_id")
     ins = entries.filter(F.col("list") == "ins").join(ok, "request_id", "left_semi").join(assign_user_ids(cat, requests), ["request_id", "n"])
     upd = mods.join(ok, "request_id", "left_semi")
@@ -132,7 +133,7 @@ def upsert_users(cat: Catalog, requests: DataFrame) -> ChangeResult:
     written = upd.join(last, ["request_id", "uid", "n"], "left_semi")
     cols = [f.name for f in USERS.fields]
     new_rows = ins.withColumn("uid", F.col("new_id")).select(*cols)
-    new_users = upsert(cat.users, written.select(*cols), ["uid"]).unionByName(new_rows)
+    change = TableChange(written.select(*cols).unionByName(new_rows), written.select("uid"))
     n_ins = ins.groupBy("request_id").agg(F.count(F.lit(1)).alias("inserted"))
     n_upd = upd.groupBy("request_id").agg(F.count(F.lit(1)).alias("updated"))
     out = j.join(n_ins, "request_id", "left").join(n_upd, "request_id", "left")
@@ -143,7 +144,7 @@ def upsert_users(cat: Catalog, requests: DataFrame) -> ChangeResult:
         F.when(F.col("accepted"), F.coalesce(F.col("inserted"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("inserted"),
         F.when(F.col("accepted"), F.coalesce(F.col("updated"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("updated"),
     )
-    return ChangeResult(cat.with_tables(users=new_users), out)
+    return ChangeResult(cat, {"users": change}, out)
 
 
 def assign_ids(cat: Catalog, requests: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Each operator applies every logged request of one kind in a single job.  All
 requests are judged against the input catalogue; a rejected request changes
 nothing.  A request's ``reason`` is the first failing check, in the order of
 :data:`REASONS`; if accepted requests would write the same key, the lowest
-``request_id`` wins and the others get ``conflict``.  The new tables are
-built from the accepted rows with anti-joins and unions (Parquet has no
-UPDATE), and every operator returns ``(catalog, outcomes)``.
+``request_id`` wins and the others get ``conflict``.  Every operator returns
+the rows it adds to each table and the keys it removes, and one outcome per
+request; the new catalogue is the old one merged with these changes.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from sitecat.functions import geometry as geo
 from sitecat.operators import integrity
 from sitecat.operators.ranking import ordered_positions
-from sitecat.session import checkpoint_root
+from sitecat.session import checkpoint_root, scratch_path
 from sitecat.sources import requests as rq
 from sitecat.sources.catalog import Catalog
+from sitecat.sources.changes import StoredChanges, TableChange, merge_catalog, replaced
 from sitecat.sources.schemas import ASSET_TEXT_COLUMNS, LINK_TEXT_COLUMNS
 
 REASONS = ["unknown_actor", "forbidden", "invalid", "not_found", "exists", "locked", "referenced", "conflict"]
@@ -33,17 +34,24 @@ READY, IN_REVIEW, NEEDS_CORRECTION = 2, 0, 1
 
 @dataclass(frozen=True)
 class ChangeResult:
-    catalog: Catalog
+    """What one operator changes in the catalogue ``before``, and the outcome of every request."""
+
+    before: Catalog
+    changes: dict[str, TableChange]
     outcomes: DataFrame
     details: DataFrame | None = None
 
+    @property
+    def catalog(self) -> Catalog:
+        """The catalogue after the changes; tables without changes are the same objects as before."""
+        return merge_catalog(self.before, self.changes)
+
 
 def checkpoint_changes(before: Catalog, after: Catalog) -> Catalog:
     """Checkpoint the tables a change operator replaced.
 
-    Run between batches: it cuts each changed table's lineage at a file in the
-    shared checkpoint folder, so plans stay small however many batches run
-    and a lost executor only recomputes the latest one.
+    It cuts each changed table's lineage at a file in the shared checkpoint folder
+    and so writes these tables whole; ``save_changes`` writes only what changed.
     """
     checkpoint_root(after.assets.sparkSession)
     old = before.tables()
@@ -51,24 +59,29 @@ def checkpoint_changes(before: Catalog, after: Catalog) -> Catalog:
     return after.with_tables(**changed)
 
 
-def save_changes(before: Catalog, result: ChangeResult, out_root: str) -> DataFrame:
+def save_changes(result: ChangeResult, out_root: str) -> DataFrame:
     """Write what an operator changed under the new folder ``out_root``; return the outcomes as stored.
 
-    ``out_root`` gets one dataset for each table that the operator replaced,
-    ``outcomes``, and ``details`` where the operator reports any.
+    ``out_root`` gets ``outcomes``, ``details`` where the operator reports any, and the
+    added rows and removed keys of each changed table (see ``sources.changes``).  Rows
+    that stay as they are aren't written.
     """
-    old = before.tables()
-    parts = {name: df for name, df in result.catalog.tables().items() if df is not old[name]} | {"outcomes": result.outcomes}
-    if result.details is not None:
-        parts["details"] = result.details
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(os.path.join(out_root, name))
-    return before.assets.sparkSession.read.parquet(os.path.join(out_root, "outcomes"))
+    spark = result.before.assets.sparkSession
+    for name, df in (("outcomes", result.outcomes), ("details", result.details)):
+        if df is not None:
+            df.write.mode("errorifexists").parquet(os.path.join(out_root, name))
+    StoredChanges(out_root).add(result.changes).seal(spark)
+    return spark.read.schema(result.outcomes.schema).parquet(os.path.join(out_root, "outcomes"))
 
 
 # ---------------------------------------------------------------- shared steps
 
 
+def parse_once(requests: DataFrame) -> DataFrame:
+    """The asset and link changes among ``requests``, parsed and stored for several operators to read."""
+    return settle(rq.parse_change_requests(requests))
+
+
 def change_requests(requests: DataFrame, cat: Catalog, endpoint: str) -> DataFrame:
     """Distinct parsed requests of one endpoint, with the actor attached."""
     parsed = rq.parse_change_requests(requests.filter(F.col("endpoint") == endpoint))
@@ -108,25 +121,17 @@ def judge(df: DataFrame, checks: list[tuple[str, Column]], key: list[Column] | N
 
 def settle(judged: DataFrame) -> DataFrame:
     """Write judged requests to the checkpoint folder once: the outcomes and
-    every new table derive from them, and should not re-run the checks."""
-    checkpoint_root(judged.sparkSession)
-    return judged.checkpoint()
+    every change derive from them, and should not re-run the checks.  As a stored
+    table they have a known size, so few of them join without a shuffle."""
+    path = scratch_path(judged.sparkSession, "judged")
+    judged.write.parquet(path)
+    return judged.sparkSession.read.schema(judged.schema).parquet(path)
 
 
 def outcomes_of(judged: DataFrame, *extra: str) -> DataFrame:
     return judged.select("request_id", "accepted", "reason", *extra)
 
 
-def upsert(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace rows of ``table`` sharing ``keys`` with ``rows``, insert the rest."""
-    kept = table.join(rows.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(rows.select(*table.columns))
-
-
-def remove(table: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    return table.join(keys_df.select(*keys).distinct(), keys, "left_anti")
-
-
 def _exists(df: DataFrame, target: DataFrame, left: list[str], right: list[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: a row of ``target`` matches on left == right."""
     t = target.select(*[F.col(r).alias(f"_{flag}_{i}") for i, r in enumerate(right)]).distinct().withColumn(flag, F.lit(True))
@@ -166,8 +171,6 @@ def create_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
     ok = j.filter("accepted")
     approved = ok.filter("is_reviewer")
     drafted = ok.filter(~F.col("is_reviewer"))
-    new_assets = cat.assets.unionByName(_asset_row(approved))
-    new_audit = cat.asset_audit.unionByName(_audit_rows(approved, "actor_id", "id", "asset_id"))
     drafts = drafted.select(
         "id",
         *ASSET_TEXT_COLUMNS,
@@ -177,8 +180,12 @@ def create_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
         "review_message",
         F.coalesce(F.col("status"), F.lit(READY)).alias("status"),
     )
-    new_drafts = cat.asset_drafts.unionByName(drafts)
-    return ChangeResult(cat.with_tables(assets=new_assets, asset_audit=new_audit, asset_drafts=new_drafts), outcomes_of(j))
+    changes = {
+        "assets": TableChange(_asset_row(approved)),
+        "asset_audit": TableChange(_audit_rows(approved, "actor_id", "id", "asset_id")),
+        "asset_drafts": TableChange(drafts),
+    }
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def edit_approved_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -191,9 +198,8 @@ def edit_approved_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
     ]
     j = settle(judge(r, checks, [F.col("id")]))
     ok = j.filter("accepted")
-    new_assets = upsert(cat.assets, _asset_row(ok), ["id"])
-    new_audit = cat.asset_audit.unionByName(_audit_rows(ok, "actor_id", "id", "asset_id"))
-    return ChangeResult(cat.with_tables(assets=new_assets, asset_audit=new_audit), outcomes_of(j))
+    changes = {"assets": replaced(_asset_row(ok), ["id"]), "asset_audit": TableChange(_audit_rows(ok, "actor_id", "id", "asset_id"))}
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def edit_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -219,7 +225,7 @@ def edit_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
         F.col("_dmsg").alias("review_message"),
         status.cast("int").alias("status"),
     )
-    return ChangeResult(cat.with_tables(asset_drafts=upsert(cat.asset_drafts, rows, ["id", "owner_id"])), outcomes_of(j))
+    return ChangeResult(cat, {"asset_drafts": replaced(rows, ["id", "owner_id"])}, outcomes_of(j))
 
 
 def submit_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -231,10 +237,9 @@ def submit_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
     # Submits that would move drafts write the actor's ready drafts; one that moves none writes nothing.
     j = settle(judge(r, checks, [F.col("actor_id"), F.when(F.col("_ready") == 0, F.col("request_id"))]))
     j = j.withColumn("moved", F.when(F.col("accepted"), F.col("_ready")).otherwise(F.lit(0)).cast("bigint"))
-    movers = j.filter(F.col("accepted") & (F.col("moved") > 0)).select(F.col("actor_id").alias("_mover"))
-    d = cat.asset_drafts.join(movers, cat.asset_drafts["owner_id"] == movers["_mover"], "left")
-    d = d.withColumn("status", F.when(F.col("_mover").isNotNull() & (F.col("status") == READY), F.lit(IN_REVIEW)).otherwise(F.col("status")))
-    return ChangeResult(cat.with_tables(asset_drafts=d.select(*cat.asset_drafts.columns)), outcomes_of(j, "moved"))
+    movers = j.filter(F.col("accepted") & (F.col("moved") > 0)).select(F.col("actor_id").alias("owner_id"))
+    sent = cat.asset_drafts.filter(F.col("status") == READY).join(movers, "owner_id", "left_semi").withColumn("status", F.lit(IN_REVIEW))
+    return ChangeResult(cat, {"asset_drafts": replaced(sent, ["id", "owner_id"])}, outcomes_of(j, "moved"))
 
 
 def _return_drafts(cat: Catalog, requests: DataFrame, endpoint: str, table: str) -> ChangeResult:
@@ -249,12 +254,9 @@ def _return_drafts(cat: Catalog, requests: DataFrame, endpoint: str, table: str)
     ]
     j = settle(judge(r, checks, [F.col("id"), F.col("owner_id")]))
     ok = j.filter("accepted").select(F.col("id").alias("_rid"), F.col("owner_id").alias("_rown"), F.col("review_message").alias("_rmsg"))
-    d = drafts.join(ok, (drafts["id"] == ok["_rid"]) & (drafts["owner_id"] == ok["_rown"]), "left")
-    hit = F.col("_rid").isNotNull()
-    d = d.withColumn("status", F.when(hit, F.lit(NEEDS_CORRECTION)).otherwise(F.col("status"))).withColumn(
-        "review_message", F.when(hit, F.col("_rmsg")).otherwise(F.col("review_message"))
-    )
-    return ChangeResult(cat.with_tables(**{table: d.select(*drafts.columns)}), outcomes_of(j))
+    back = drafts.join(ok, (drafts["id"] == ok["_rid"]) & (drafts["owner_id"] == ok["_rown"]))
+    back = back.withColumns({"status": F.lit(NEEDS_CORRECTION), "review_message": F.col("_rmsg")}).select(*drafts.columns)
+    return ChangeResult(cat, {table: replaced(back, ["id", "owner_id"])}, outcomes_of(j))
 
 
 def return_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -286,19 +288,20 @@ def approve_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
         *[F.when(F.col("_payload"), F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c) for c in ASSET_TEXT_COLUMNS],
         F.when(F.col("_payload"), F.col("new_geom")).otherwise(F.col("_s_geom")).alias("geom"),
     )
-    new_assets = upsert(cat.assets, row, ["id"])
-    new_audit = cat.asset_audit.unionByName(_audit_rows(ok, "owner_id", "id", "asset_id"))
-    new_drafts = remove(cat.asset_drafts, ok.select("id", "owner_id"), ["id", "owner_id"])
-    promoted = ok.select(F.col("id").alias("_pid"), F.col("owner_id").alias("_pown"))
-    ld = cat.link_drafts
+    promoted = ok.select("owner_id", F.col("id").alias("_promoted"))
+    freed = cat.link_drafts
     for col, owner_col in (("asset_id", "asset_owner_id"), ("ref_asset_id", "ref_asset_owner_id")):
-        p = promoted.withColumnRenamed("_pid", f"_p_{col}").withColumnRenamed("_pown", f"_o_{col}")
-        ld = ld.join(p, (ld[col] == p[f"_p_{col}"]) & (ld["owner_id"] == p[f"_o_{col}"]), "left")
-        ld = ld.withColumn(owner_col, F.when(F.col(f"_p_{col}").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col(owner_col)))
-    new_link_drafts = ld.select(*cat.link_drafts.columns)
-    return ChangeResult(
-        cat.with_tables(assets=new_assets, asset_audit=new_audit, asset_drafts=new_drafts, link_drafts=new_link_drafts), outcomes_of(j)
-    )
+        end = promoted.select("owner_id", F.col("_promoted").alias(col), F.lit(True).alias(f"_{col}_free"))
+        freed = freed.join(end, ["owner_id", col], "left")
+        freed = freed.withColumn(owner_col, F.when(F.col(f"_{col}_free").isNull(), F.col(owner_col)))
+    freed = freed.filter("_asset_id_free or _ref_asset_id_free").select(*cat.link_drafts.columns)
+    changes = {
+        "assets": replaced(row, ["id"]),
+        "asset_audit": TableChange(_audit_rows(ok, "owner_id", "id", "asset_id")),
+        "asset_drafts": TableChange(removed=ok.select("id", "owner_id")),
+        "link_drafts": replaced(freed, ["id", "owner_id"]),
+    }
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def delete_approved_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -314,9 +317,8 @@ def delete_approved_assets(cat: Catalog, requests: DataFrame) -> ChangeResult:
     ]
     j = settle(judge(r, checks, [F.col("id")]))
     gone = j.filter("accepted").select("id")
-    new_assets = remove(cat.assets, gone, ["id"])
-    new_audit = cat.asset_audit.join(gone.withColumnRenamed("id", "asset_id"), "asset_id", "left_anti")
-    return ChangeResult(cat.with_tables(assets=new_assets, asset_audit=new_audit), outcomes_of(j))
+    changes = {"assets": TableChange(removed=gone), "asset_audit": TableChange(removed=gone.withColumnRenamed("id", "asset_id"))}
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def delete_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -335,8 +337,7 @@ def delete_asset_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
         ("referenced", F.col("_used") & ~F.col("_approved")),
     ]
     j = settle(judge(r, checks, [F.col("id"), F.col("owner_id")]))
-    new_drafts = remove(cat.asset_drafts, j.filter("accepted").select("id", "owner_id"), ["id", "owner_id"])
-    return ChangeResult(cat.with_tables(asset_drafts=new_drafts), outcomes_of(j))
+    return ChangeResult(cat, {"asset_drafts": TableChange(removed=j.filter("accepted").select("id", "owner_id"))}, outcomes_of(j))
 
 
 # ---------------------------------------------------------------- links
@@ -360,7 +361,7 @@ def _link_sequence_start(cat: Catalog) -> DataFrame:
 
 def assign_link_ids(cat: Catalog, new_links: DataFrame) -> DataFrame:
     """(request_id, new_id) for new links, increasing with request_id past every used id."""
-    ranked = ordered_positions(new_links.select("request_id").distinct(), [F.col("request_id").asc()], name="_n")
+    ranked = ordered_positions(new_links.select("request_id").distinct(), [F.col("request_id").asc()], name="_n", as_type="bigint")
     return ranked.crossJoin(F.broadcast(_link_sequence_start(cat))).select("request_id", (F.col("_base") + F.col("_n")).alias("new_id"))
 
 
@@ -380,9 +381,6 @@ def create_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
     ok = j.filter("accepted")
     approved = ok.filter("is_reviewer")
     drafted = ok.filter(~F.col("is_reviewer"))
-    new_links = cat.links.unionByName(_link_row(approved, "new_id"))
-    new_roles = cat.link_roles.unionByName(_roles_of(approved, "new_id", None))
-    new_audit = cat.link_audit.unionByName(_audit_rows(approved, "actor_id", "new_id", "link_id"))
     status = F.coalesce(F.col("status"), F.lit(READY)).cast("int")
     drafts = drafted.select(
         F.col("new_id").alias("id"),
@@ -396,10 +394,14 @@ def create_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
         F.col("resolved_asset_owner_id").alias("asset_owner_id"),
         F.col("resolved_ref_asset_owner_id").alias("ref_asset_owner_id"),
     )
-    new_drafts = cat.link_drafts.unionByName(drafts)
-    new_draft_roles = cat.link_draft_roles.unionByName(_roles_of(drafted.withColumn("owner_id", F.col("actor_id")), "new_id", "owner_id"))
-    catalog = cat.with_tables(links=new_links, link_roles=new_roles, link_audit=new_audit, link_drafts=new_drafts, link_draft_roles=new_draft_roles)
-    return ChangeResult(catalog, outcomes_of(j, "new_id"))
+    changes = {
+        "links": TableChange(_link_row(approved, "new_id")),
+        "link_roles": TableChange(_roles_of(approved, "new_id", None)),
+        "link_audit": TableChange(_audit_rows(approved, "actor_id", "new_id", "link_id")),
+        "link_drafts": TableChange(drafts),
+        "link_draft_roles": TableChange(_roles_of(drafted.withColumn("owner_id", F.col("actor_id")), "new_id", "owner_id")),
+    }
+    return ChangeResult(cat, changes, outcomes_of(j, "new_id"))
 
 
 def edit_approved_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -410,11 +412,12 @@ def edit_approved_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
     checks = [("invalid", _bad_body()), ("not_found", ~F.col("_approved_link") | ~F.col("valid"))]
     j = settle(judge(r, checks, [F.col("id")]))
     ok = j.filter("accepted")
-    new_links = upsert(cat.links, _link_row(ok), ["id"])
-    kept_roles = cat.link_roles.join(ok.select(F.col("id").alias("link_id")), "link_id", "left_anti")
-    new_roles = kept_roles.unionByName(_roles_of(ok, "id", None))
-    new_audit = cat.link_audit.unionByName(_audit_rows(ok, "actor_id", "id", "link_id"))
-    return ChangeResult(cat.with_tables(links=new_links, link_roles=new_roles, link_audit=new_audit), outcomes_of(j))
+    changes = {
+        "links": replaced(_link_row(ok), ["id"]),
+        "link_roles": TableChange(_roles_of(ok, "id", None), ok.select(F.col("id").alias("link_id"))),
+        "link_audit": TableChange(_audit_rows(ok, "actor_id", "id", "link_id")),
+    }
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def edit_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -444,11 +447,12 @@ def edit_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
         F.col("resolved_asset_owner_id").alias("asset_owner_id"),
         F.col("resolved_ref_asset_owner_id").alias("ref_asset_owner_id"),
     )
-    new_drafts = upsert(cat.link_drafts, rows, ["id", "owner_id"])
     keys = ok.select(F.col("id").alias("link_id"), F.col("actor_id").alias("owner_id"))
-    kept = cat.link_draft_roles.join(keys, ["link_id", "owner_id"], "left_anti")
-    new_roles = kept.unionByName(_roles_of(ok.withColumn("owner_id", F.col("actor_id")), "id", "owner_id"))
-    return ChangeResult(cat.with_tables(link_drafts=new_drafts, link_draft_roles=new_roles), outcomes_of(j))
+    changes = {
+        "link_drafts": replaced(rows, ["id", "owner_id"]),
+        "link_draft_roles": TableChange(_roles_of(ok.withColumn("owner_id", F.col("actor_id")), "id", "owner_id"), keys),
+    }
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def submit_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -469,11 +473,10 @@ def submit_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
     j = j.withColumn("moved", F.when(F.col("accepted"), F.col("_move")).otherwise(F.lit(0)).cast("bigint"))
     j = j.withColumn("blocked", F.when(F.col("accepted"), F.col("_block")).otherwise(F.lit(0)).cast("bigint"))
     movers = j.filter(F.col("accepted") & (F.col("moved") > 0)).select(F.col("actor_id").alias("owner_id"))
-    moved_keys = movable.join(movers, "owner_id", "left_semi").withColumn("_move_it", F.lit(True))
-    d = cat.link_drafts.join(moved_keys, ["id", "owner_id"], "left")
-    d = d.withColumn("status", F.when(F.col("_move_it").isNotNull(), F.lit(IN_REVIEW)).otherwise(F.col("status")))
+    moved_keys = movable.join(movers, "owner_id", "left_semi")
+    sent = cat.link_drafts.join(moved_keys, ["id", "owner_id"], "left_semi").withColumn("status", F.lit(IN_REVIEW))
     details = j.filter("accepted").select("request_id", F.col("actor_id").alias("owner_id")).join(blocked, "owner_id")
-    return ChangeResult(cat.with_tables(link_drafts=d.select(*cat.link_drafts.columns)), outcomes_of(j, "moved", "blocked"), details)
+    return ChangeResult(cat, {"link_drafts": replaced(sent, ["id", "owner_id"])}, outcomes_of(j, "moved", "blocked"), details)
 
 
 def return_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -512,20 +515,20 @@ def approve_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
     ]
     j = settle(judge(r, checks, [F.col("id")]))
     ok = j.filter("accepted")
-    new_links = upsert(cat.links, _link_row(ok), ["id"])
     body_roles = _roles_of(ok.filter("_payload"), "id", None)
     draft_roles = (
         cat.link_draft_roles.join(ok.filter(~F.col("_payload")).select(F.col("id").alias("link_id"), "owner_id"), ["link_id", "owner_id"], "left_semi")
         .select("link_id", "pos", "role", "ref_role")
     )
-    kept_roles = cat.link_roles.join(ok.select(F.col("id").alias("link_id")), "link_id", "left_anti")
-    new_roles = kept_roles.unionByName(body_roles).unionByName(draft_roles)
-    new_audit = cat.link_audit.unionByName(_audit_rows(ok, "owner_id", "id", "link_id"))
-    keys = ok.select("id", "owner_id")
-    new_drafts = remove(cat.link_drafts, keys, ["id", "owner_id"])
-    new_draft_roles = remove(cat.link_draft_roles, keys.withColumnRenamed("id", "link_id"), ["link_id", "owner_id"])
-    catalog = cat.with_tables(links=new_links, link_roles=new_roles, link_audit=new_audit, link_drafts=new_drafts, link_draft_roles=new_draft_roles)
-    return ChangeResult(catalog, outcomes_of(j))
+    drafts = ok.select("id", "owner_id")
+    changes = {
+        "links": replaced(_link_row(ok), ["id"]),
+        "link_roles": TableChange(body_roles.unionByName(draft_roles), ok.select(F.col("id").alias("link_id"))),
+        "link_audit": TableChange(_audit_rows(ok, "owner_id", "id", "link_id")),
+        "link_drafts": TableChange(removed=drafts),
+        "link_draft_roles": TableChange(removed=drafts.withColumnRenamed("id", "link_id")),
+    }
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def delete_approved_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -542,12 +545,8 @@ def delete_approved_links(cat: Catalog, requests: DataFrame) -> ChangeResult:
     j = settle(judge(r, checks, [F.col("id")]))
     gone = j.filter("accepted").select("id")
     as_link = gone.withColumnRenamed("id", "link_id")
-    catalog = cat.with_tables(
-        links=remove(cat.links, gone, ["id"]),
-        link_roles=cat.link_roles.join(as_link, "link_id", "left_anti"),
-        link_audit=cat.link_audit.join(as_link, "link_id", "left_anti"),
-    )
-    return ChangeResult(catalog, outcomes_of(j))
+    changes = {"links": TableChange(removed=gone), "link_roles": TableChange(removed=as_link), "link_audit": TableChange(removed=as_link)}
+    return ChangeResult(cat, changes, outcomes_of(j))
 
 
 def delete_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
@@ -561,8 +560,5 @@ def delete_link_drafts(cat: Catalog, requests: DataFrame) -> ChangeResult:
     ]
     j = settle(judge(r, checks, [F.col("id"), F.col("owner_id")]))
     keys = j.filter("accepted").select("id", "owner_id")
-    catalog = cat.with_tables(
-        link_drafts=remove(cat.link_drafts, keys, ["id", "owner_id"]),
-        link_draft_roles=remove(cat.link_draft_roles, keys.withColumnRenamed("id", "link_id"), ["link_id", "owner_id"]),
-    )
-    return ChangeResult(catalog, outcomes_of(j))
+    changes = {"link_drafts": TableChange(removed=keys), "link_draft_roles": TableChange(removed=keys.withColumnRenamed("id", "link_id"))}
+    return ChangeResult(cat, changes, outcomes_of(j))

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
-from sitecat.operators import batch, integrity, layers, search, spatial, stats, suggest, users, views, workflow
+from sitecat.operators import activity, batch, integrity, layers, search, spatial, stats, suggest, users, views, workflow
 from sitecat.session import scratch_path
 from sitecat.streaming import changes, ingest
 from sitecat.sources import catalog as catalog_io
 from sitecat.sources import export
 from sitecat.sources import requests as reqs
 from sitecat.sources.catalog import load_catalog, load_requests, table_row_counts
+from sitecat.sources.changes import compact
 
 
 def _cat(spark: SparkSession, root: str):
@@ -317,9 +318,8 @@ def link_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _change(op, spark: SparkSession, root: str) -> DataFrame:
-    """Apply the logged requests, store the changed tables in a new scratch folder, and return the outcomes."""
-    cat = _cat(spark, root)
-    return workflow.save_changes(cat, op(cat, load_requests(spark, root)), scratch_path(spark, "changes"))
+    """Apply the logged requests, store what they change in a new scratch folder, and return the outcomes."""
+    return workflow.save_changes(op(_cat(spark, root), load_requests(spark, root)), scratch_path(spark, "changes"))
 
 
 def create_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -439,17 +439,26 @@ def batch_suggestions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the whole request log as one batch; save the new catalogue and log."""
-    result = batch.apply_change_batch(_cat(spark, root), load_requests(spark, root))
-    out = scratch_path(spark, "catalog-version")
-    catalog_io.save_catalog(result.catalog, out)
-    result.log.write.mode("errorifexists").parquet(out + "-log")
+    """Apply the whole request log as one batch; store its changes, the catalogue they make and the log rows."""
+    cat = _cat(spark, root)
+    result = batch.apply_change_batch(cat, load_requests(spark, root))
+    compact(cat, [result.changes], scratch_path(spark, "catalog-version"))
+    activity.append_events(result.log, scratch_path(spark, "activity-log"))
     return result.outcomes
 
 
 def append_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """The activity-log rows one change batch of the whole request log adds."""
-    return batch.apply_change_batch(_cat(spark, root), load_requests(spark, root)).log
+    """Apply the whole request log as one batch, add its events to a stored activity log and return that log."""
+    path = scratch_path(spark, "activity-log")
+    activity.append_events(batch.apply_change_batch(_cat(spark, root), load_requests(spark, root)).log, path)
+    return activity.read_events(spark, path)
+
+
+def activity_log(spark: SparkSession, root: str) -> DataFrame:
+    """Log every request that creates, edits, approves or deletes, each judged on its own, and read the log back."""
+    cat, requests, path = _cat(spark, root), load_requests(spark, root), scratch_path(spark, "activity-log")
+    activity.append_events(activity.event_rows(activity.judge_logged_requests(cat, requests), requests, cat.users), path)
+    return activity.read_events(spark, path)
 
 
 # ---------------------------------------------------------------- streams

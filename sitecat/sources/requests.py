@@ -119,8 +119,11 @@ def parse_change_requests(requests: DataFrame) -> DataFrame:
     ``body_ok`` is false (and every payload column null) for a null body,
     invalid JSON or JSON that is not an object.  ``bad_number`` marks an
     integer field holding something that is not an integer.  The raw body is
-    kept in ``body`` so that unreadable rows can be quarantined.
+    kept in ``body`` so that unreadable rows can be quarantined.  Requests that are
+    parsed already stay as they are, so one parse can serve many operators.
     """
+    if "body_ok" in requests.columns:
+        return requests
     reqs = distinct_requests(requests, prefixes=CHANGE_PREFIXES)
     v = body_variant(F.col("body"))
     parsed = reqs.withColumn("_v", F.when(is_object(v), v))

@@ -116,8 +116,6 @@ PROVINCES = _s(
 
 VOCABULARIES = _s(("vocabulary", StringType()), ("name", StringType()), ("row_order", IntegerType()))
 
-EVENT_LOG = _s(("title", StringType()), ("text", StringType()), ("ts", TimestampType()))
-
 REQUESTS = _s(
     ("request_id", LongType()),
     ("received_at", TimestampType()),
@@ -142,6 +140,19 @@ CATALOG_TABLES: dict[str, StructType] = {
     "vocabularies": VOCABULARIES,
 }
 
+# Columns by which stored changes remove rows of a table.
+CHANGE_KEYS: dict[str, list[str]] = {
+    "assets": ["id"],
+    "asset_drafts": ["id", "owner_id"],
+    "asset_audit": ["asset_id"],
+    "links": ["id"],
+    "link_drafts": ["id", "owner_id"],
+    "link_roles": ["link_id"],
+    "link_draft_roles": ["link_id", "owner_id"],
+    "link_audit": ["link_id"],
+    "users": ["uid"],
+}
+
 # Typed, normalised form of one asset or link change request.
 PARSED_REQUEST = _s(
     ("request_id", LongType()),

@@ -1,11 +1,12 @@
 """The request log applied as a stream of change batches.
 
-Each micro-batch of new, distinct requests is applied to the latest
-catalogue version with :func:`sitecat.operators.batch.apply_change_batch`
-and written as a new version folder.  A small commit marker, written last,
-names the folder.  A batch replayed after a restart finds its marker and is
-skipped, so no request is applied twice; an attempt that died before its
-marker is simply superseded by a new attempt folder.  Nothing is deleted.
+Each micro-batch of new, distinct requests is applied to the current catalogue with
+:func:`sitecat.operators.batch.apply_change_batch`, which stores only what changed.
+A small commit marker, written last, names the batch's folder.  A batch replayed
+after a restart finds its marker and is skipped, so no request is applied twice; an
+attempt that died before its marker is simply superseded by a new attempt folder.
+Every so many batches the changes are merged into a new copy of the tables, from
+which later batches start.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -19,43 +20,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitecat.operators.batch import apply_change_batch
-from sitecat.sources import schemas
-from sitecat.sources.catalog import Catalog, load_catalog, save_catalog
+from sitecat.sources.catalog import Catalog, load_catalog
+from sitecat.sources.changes import StoredChanges, compact, open_compacted, with_stored_changes
 from sitecat.streaming.ingest import REQUEST_FILES, request_stream
 
 MARKERS = "_committed"
+COMPACT_EVERY = 20
+_MARKER = "batch_id bigint, path string, compacted boolean"
+_OUTCOMES = "batch_id bigint, request_id bigint, endpoint string, accepted boolean, reason string"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed dataset exists at ``path`` (a read of its listing)."""
+def committed_batches(spark: SparkSession, versions_dir: str) -> DataFrame:
+    """(batch_id, path, compacted) of every committed batch; a folder without a row was left by a crash."""
     try:
-        spark.read.format("json").schema("batch_id bigint, path string").load(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+        found = spark.read.schema(_MARKER).option("recursiveFileLookup", "true").json(os.path.join(versions_dir, MARKERS))
+        found.isEmpty()
+        return found
+    except AnalysisException:  # the folder doesn't exist before the first commit
+        return spark.createDataFrame([], _MARKER)
 
 
-def committed_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
-    """(batch_id, path) of every committed catalogue version."""
-    markers = os.path.join(versions_dir, MARKERS)
-    if not _path_exists(spark, markers):
-        return spark.createDataFrame([], "batch_id bigint, path string")
-    return spark.read.schema("batch_id bigint, path string").option("recursiveFileLookup", "true").json(markers)
-
-
-def _latest_path(spark: SparkSession, versions_dir: str) -> str | None:
-    # One small row per committed batch: the control metadata of the stream.
-    latest = committed_versions(spark, versions_dir).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return latest[0].path if latest else None
-
-
-def _catalog_tables_path(version_path: str) -> str:
-    return os.path.join(version_path, "catalog")
-
-
-def _load_version(spark: SparkSession, path: str) -> Catalog:
-    root = _catalog_tables_path(path)
-    return Catalog(**{n: spark.read.schema(s).parquet(os.path.join(root, n)) for n, s in schemas.CATALOG_TABLES.items()})
+def current_catalog(spark: SparkSession, base: Catalog, versions_dir: str) -> Catalog:
+    """``base`` with all committed batches: the latest merged copy and the changes since."""
+    batches = committed_batches(spark, versions_dir)
+    last = batches.filter("compacted").agg(F.max("batch_id")).first()[0]
+    # At most COMPACT_EVERY rows: what was committed since the latest copy, and that copy.
+    recent = batches.filter(F.col("batch_id") >= (last if last is not None else -1)).orderBy("batch_id").collect()
+    if last is not None:
+        base = open_compacted(base, os.path.join(recent[0]["path"], "catalog"))
+    return with_stored_changes(base, [StoredChanges.open(spark, os.path.join(r["path"], "changes")) for r in recent if r["batch_id"] != last])
 
 
 def start_change_stream(
@@ -65,25 +58,23 @@ def start_change_stream(
     versions_dir: str,
     checkpoint_dir: str,
     file_glob: str = REQUEST_FILES,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Apply every new request file as a change batch; one catalogue version per batch.
-
-    The first batch starts from the catalogue stored under ``catalog_root``.
-    """
+    """Apply every new request file as a change batch to the catalogue stored under ``catalog_root``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Only a marker's row commits a batch; a folder without one was left by a crash.
-        if not committed_versions(spark, versions_dir).filter(F.col("batch_id") == batch_id).isEmpty():
+        if not committed_batches(spark, versions_dir).filter(F.col("batch_id") == batch_id).isEmpty():
             return
-        latest = _latest_path(spark, versions_dir)
-        current = _load_version(spark, latest) if latest else load_catalog(spark, catalog_root)
-        result = apply_change_batch(current, batch)
         attempt = os.path.join(versions_dir, f"v{batch_id:012d}-{uuid.uuid4().hex}")
-        save_catalog(result.catalog, _catalog_tables_path(attempt)).collect()
-        result.outcomes.write.mode("errorifexists").parquet(os.path.join(attempt, "outcomes"))
+        current = current_catalog(spark, load_catalog(spark, catalog_root), versions_dir)
+        result = apply_change_batch(current, batch, os.path.join(attempt, "changes"), batch_id)
+        result.outcomes.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(os.path.join(attempt, "outcomes"))
         result.log.write.mode("errorifexists").parquet(os.path.join(attempt, "log"))
+        compacted = (batch_id + 1) % compact_every == 0
+        if compacted:
+            compact(current, [result.changes], os.path.join(attempt, "catalog"))
         marker = os.path.join(versions_dir, MARKERS, os.path.basename(attempt))
-        spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, path string").coalesce(1).write.mode("errorifexists").json(marker)
+        spark.createDataFrame([(batch_id, attempt, compacted)], _MARKER).coalesce(1).write.mode("errorifexists").json(marker)
 
     requests = request_stream(spark, source_dir, file_glob).dropDuplicates(["request_id"])
     return (
@@ -96,11 +87,5 @@ def start_change_stream(
 
 def stream_outcomes(spark: SparkSession, versions_dir: str) -> DataFrame:
     """Outcomes of every committed batch, with its batch_id."""
-    paths = committed_versions(spark, versions_dir).collect()
-    if not paths:
-        return spark.createDataFrame([], "batch_id bigint, request_id bigint, endpoint string, accepted boolean, reason string")
-    parts = [spark.read.parquet(os.path.join(r.path, "outcomes")).withColumn("batch_id", F.lit(r.batch_id).cast("bigint")) for r in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("batch_id", "request_id", "endpoint", "accepted", "reason")
+    paths = [os.path.join(r["path"], "outcomes") for r in committed_batches(spark, versions_dir).select("path").collect()]
+    return spark.read.schema(_OUTCOMES).parquet(*paths) if paths else spark.createDataFrame([], _OUTCOMES)
