@@ -315,3 +315,43 @@ CATALOGUE_INTEGRITY_REPORT_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".
     + [_len_rule(t, _K[t], c, 254) for t in ("link_roles", "link_draft_roles") for c in ("role", "ref_role")]
     + [_len_rule("users", _K["users"], c, n) for c, n in (("username", 50), ("first_name", 40), ("last_name", 40), ("role", 20), ("initials", 20))]
 ) + "\n)"
+
+_ASSET_FIELDS = ("name", "description", "origin_era", "main_era", "toponym", "existence", "municipality", "bibliography", "notes")
+_LINK_FIELDS = ("asset_id", "ref_asset_id", "name", "ref_name", "date_ante", "date_post", "date_kind", "function", "bibliography", "notes")
+
+
+def _changed(kind: str, drafts: str, approved: str, field: str, old: str, new: str) -> str:
+    return (
+        f"SELECT '{kind}' AS kind, d.id, d.owner_id, '{field}' AS field, {old} AS approved_value, {new} AS draft_value"
+        f" FROM {drafts} d JOIN {approved} a ON a.id = d.id WHERE a.{field} IS DISTINCT FROM d.{field}"
+    )
+
+
+DRAFT_CHANGES_SQL = f"""
+WITH r AS (SELECT link_id, list(role ORDER BY pos, role NULLS FIRST, ref_role NULLS FIRST) AS roles,
+                  list(ref_role ORDER BY pos, role NULLS FIRST, ref_role NULLS FIRST) AS ref_roles
+             FROM (SELECT DISTINCT link_id, pos, role, ref_role FROM link_roles) GROUP BY link_id),
+     dr AS (SELECT link_id, owner_id, list(role ORDER BY pos, role NULLS FIRST, ref_role NULLS FIRST) AS roles,
+                   list(ref_role ORDER BY pos, role NULLS FIRST, ref_role NULLS FIRST) AS ref_roles
+              FROM (SELECT DISTINCT link_id, owner_id, pos, role, ref_role FROM link_draft_roles) GROUP BY link_id, owner_id),
+     la AS (SELECT links.*, coalesce(r.roles, []) AS roles, coalesce(r.ref_roles, []) AS ref_roles
+              FROM links LEFT JOIN r ON r.link_id = links.id),
+     ld AS (SELECT l.*, coalesce(dr.roles, []) AS roles, coalesce(dr.ref_roles, []) AS ref_roles
+              FROM link_drafts l LEFT JOIN dr ON dr.link_id = l.id AND dr.owner_id = l.owner_id)
+{" UNION ALL ".join(
+    [_changed("asset", "asset_drafts", "assets", f, f"a.{f}", f"d.{f}") for f in _ASSET_FIELDS]
+    + [_changed("asset", "asset_drafts", "assets", "geom", "NULL", "NULL")]
+    + [_changed("link", "ld", "la", f, f"a.{f}::VARCHAR", f"d.{f}::VARCHAR") for f in _LINK_FIELDS]
+    + [_changed("link", "ld", "la", f, f"to_json(a.{f})::VARCHAR", f"to_json(d.{f})::VARCHAR") for f in ("roles", "ref_roles")]
+)}
+"""
+
+ASSET_NETWORKS_SQL = """
+WITH RECURSIVE
+  pair AS (SELECT DISTINCT l.asset_id AS a, l.ref_asset_id AS b FROM links l
+            JOIN assets x ON x.id = l.asset_id JOIN assets y ON y.id = l.ref_asset_id WHERE l.asset_id <> l.ref_asset_id),
+  both_ways AS (SELECT a, b FROM pair UNION SELECT b, a FROM pair),
+  reached AS (SELECT a AS id, a AS other FROM both_ways UNION SELECT r.id, w.b FROM reached r JOIN both_ways w ON w.a = r.other),
+  member AS (SELECT id, min(other) AS network_id, count(DISTINCT other) AS network_size FROM reached GROUP BY id)
+SELECT m.id, m.network_id, m.network_size, (SELECT count(*) FROM both_ways w WHERE w.a = m.id) AS partners FROM member m
+"""

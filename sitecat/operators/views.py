@@ -77,6 +77,12 @@ def link_drafts_with_roles(cat: Catalog) -> DataFrame:
     return out.select(*cat.link_drafts.columns, _empty_if_null("roles"), _empty_if_null("ref_roles"), "owner_initials")
 
 
+def with_role_lists(links: DataFrame, roles: DataFrame, *owner: str) -> DataFrame:
+    """Links or link drafts with ``roles`` and ``ref_roles``; drafts are told apart by their ``owner`` column too."""
+    lists = _role_lists(roles, ["link_id", *owner]).withColumnRenamed("link_id", "id")
+    return links.join(lists, ["id", *owner], "left").select(*links.columns, _empty_if_null("roles"), _empty_if_null("ref_roles"))
+
+
 def roles_json(c: Column) -> Column:
     """A role list as compact JSON text, e.g. ``["sede",null]``; null list -> ``[]``."""
     return F.to_json(F.coalesce(c, F.array().cast("array<string>")))

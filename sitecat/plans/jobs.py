@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
-from sitecat.operators import activity, batch, integrity, layers, search, spatial, stats, suggest, users, views, workflow
+from sitecat.operators import activity, batch, coded_values, integrity, layers, networks, review, search, spatial, stats, suggest, tiles, users, views, workflow
 from sitecat.session import scratch_path
 from sitecat.streaming import changes, ingest
 from sitecat.sources import catalog as catalog_io
 from sitecat.sources import export
 from sitecat.sources import requests as reqs
-from sitecat.sources.catalog import load_catalog, load_requests, table_row_counts
+from sitecat.sources.catalog import load_archive, load_catalog, load_requests, table_row_counts
 from sitecat.sources.changes import compact
 
 
@@ -403,6 +403,38 @@ def normalize_blanks(spark: SparkSession, root: str) -> DataFrame:
     return search.normalize_blanks(_cat(spark, root).assets)
 
 
+# ---------------------------------------------------------------- review
+
+
+def draft_changes(spark: SparkSession, root: str) -> DataFrame:
+    return review.draft_changes(_cat(spark, root))
+
+
+def asset_review_trail(spark: SparkSession, root: str) -> DataFrame:
+    return review.asset_review_trail(_cat(spark, root), load_archive(spark, root))
+
+
+def reviewer_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return review.reviewer_throughput(load_archive(spark, root))
+
+
+# ---------------------------------------------------------------- whole-catalogue analyses
+
+
+def asset_networks(spark: SparkSession, root: str) -> DataFrame:
+    return networks.asset_networks(_cat(spark, root))
+
+
+def asset_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """The map layer, stored by zoom in a new scratch folder."""
+    return tiles.asset_tiles(_cat(spark, root), scratch_path(spark, "asset-tiles"))
+
+
+def repair_coded_values(spark: SparkSession, root: str) -> DataFrame:
+    """The wrong values of coded columns; the repaired tables go to a new scratch folder."""
+    return coded_values.repair_coded_values(_cat(spark, root), scratch_path(spark, "repaired-tables"))
+
+
 # ---------------------------------------------------------------- sinks
 
 

@@ -71,6 +71,11 @@ def load_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "requests", schemas.REQUESTS)
 
 
+def load_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The changes served earlier, with their declared schema."""
+    return read_table(spark, root, "request_archive", schemas.REQUEST_ARCHIVE)
+
+
 def table_row_counts(cat: Catalog) -> DataFrame:
     """One row per table: table_name and its stored row count, repeats included."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in cat.tables().items()]

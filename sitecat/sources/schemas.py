@@ -125,6 +125,18 @@ REQUESTS = _s(
     ("body", StringType()),
 )
 
+# Asset and link changes served earlier, already parsed.
+REQUEST_ARCHIVE = _s(
+    ("request_id", LongType()),
+    ("received_at", TimestampType()),
+    ("actor_id", LongType()),
+    ("endpoint", StringType()),
+    ("asset_id", LongType()),
+    ("link_id", LongType()),
+    ("owner_id", LongType()),
+    ("accepted", BooleanType()),
+)
+
 # The eleven catalogue tables, in their canonical order.
 CATALOG_TABLES: dict[str, StructType] = {
     "assets": ASSETS,

@@ -52,6 +52,8 @@ CASES = {
     "normalize_blanks": (jobs.normalize_blanks, ref.NORMALIZE_BLANKS_SQL),
     "user_dashboard": (jobs.user_dashboard, ref.USER_DASHBOARD_SQL),
     "asset_change_history": (jobs.asset_change_history, ref.ASSET_CHANGE_HISTORY_SQL),
+    "draft_changes": (jobs.draft_changes, ref.DRAFT_CHANGES_SQL),
+    "asset_networks": (jobs.asset_networks, ref.ASSET_NETWORKS_SQL),
     "catalogue_integrity_report": (jobs.catalogue_integrity_report, ref.CATALOGUE_INTEGRITY_REPORT_SQL),
 }
 
