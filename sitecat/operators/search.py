@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 from sitecat.functions import text
 from sitecat.operators import batch_search, views
 from sitecat.operators.ranking import ordered_positions
+from sitecat.session import stored
 from sitecat.sources.catalog import Catalog
 from sitecat.sources.schemas import ASSET_TEXT_COLUMNS
 
@@ -137,6 +138,12 @@ def _blank_to_empty(cols: list[str]) -> list[Column]:
     return [F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols]
 
 
+def _add_contributors(page_rows: DataFrame, audit: DataFrame, key: str, users: DataFrame) -> DataFrame:
+    """The rows of a page with their contributors; only the page's audit rows are aggregated."""
+    own = audit.join(page_rows.select(F.col("id").alias(key)), key, "left_semi")
+    return page_rows.join(views.contributors_of(own, key, users).withColumnRenamed(key, "id"), "id", "left")
+
+
 def search_assets(
     cat: Catalog,
     id_spec: str | None = None,
@@ -147,15 +154,20 @@ def search_assets(
     limit: int = 10,
     page_no: int = 1,
 ) -> DataFrame:
-    """One page of approved assets with contributors and the match total."""
-    base = views.assets_with_contributors(cat).drop("geom")
+    """One page of approved assets with contributors and the match total.
+
+    Contributors are looked up for the page alone, unless a term asks for them.
+    """
     unknown = set(terms or {}) - set(ASSET_TERM_COLUMNS)
     if unknown:
         raise ValueError(f"no such search columns: {sorted(unknown)}")
     cond = text.id_spec_condition(id_spec, F.col("id")) & existence_condition(existence) & contains_condition(terms or {})
-    matches = base.filter(cond)
+    by_people = bool(text.py_trim((terms or {}).get("contributors")))
+    matches = (views.assets_with_contributors(cat) if by_people else cat.assets).drop("geom").filter(cond)
     order = sort_columns(order_by, ascending, ASSET_SORT_KEYS)
-    rows = with_total(page(matches, order, limit, page_no), matches)
+    rows = stored(with_total(page(matches, order, limit, page_no), matches), "page")
+    if not by_people:
+        rows = _add_contributors(rows, cat.asset_audit, "asset_id", cat.users)
     return rows.select("position", "total", "id", *_blank_to_empty(ASSET_TEXT_COLUMNS + ["contributors"]))
 
 
@@ -172,8 +184,11 @@ def search_links(
     limit: int = 10,
     page_no: int = 1,
 ) -> DataFrame:
-    """One page of approved links with role lists, contributors and the total."""
-    base = views.links_with_roles(cat)
+    """One page of approved links with role lists, contributors and the total.
+
+    Role lists and contributors are looked up for the page alone, unless a term or
+    the order asks for them.
+    """
     unknown = set(terms or {}) - set(LINK_TERM_COLUMNS)
     if unknown:
         raise ValueError(f"no such search columns: {sorted(unknown)}")
@@ -184,9 +199,17 @@ def search_links(
         & roles_condition(roles, ref_roles)
         & contains_condition(terms or {})
     )
+    by_people = bool(text.py_trim((terms or {}).get("contributors")))
+    by_roles = bool(text.py_trim(roles) or text.py_trim(ref_roles)) or order_by in ("roles", "ref_roles")
+    base = views.links_with_roles(cat) if by_people else views.with_role_lists(cat.links, cat.link_roles) if by_roles else cat.links
     matches = base.filter(cond)
     order = sort_columns(order_by, ascending, LINK_SORT_KEYS, json_cols=("roles", "ref_roles"))
-    rows = with_total(page(matches, order, limit, page_no), matches)
+    rows = stored(with_total(page(matches, order, limit, page_no), matches), "page")
+    if not (by_people or by_roles):
+        own = cat.link_roles.join(rows.select(F.col("id").alias("link_id")), "link_id", "left_semi")
+        rows = views.with_role_lists(rows, own)
+    if not by_people:
+        rows = _add_contributors(rows, cat.link_audit, "link_id", cat.users)
     text_cols = ["name", "ref_name", "date_ante", "date_post", "date_kind", "function"]
     return rows.select(
         "position",
@@ -334,8 +357,7 @@ def latest_requests(requests: DataFrame, limit: str | None = None) -> DataFrame:
     n = log_limit(limit)
     keys = requests.select("request_id", F.col("received_at").alias("ts")).distinct()
     newest = keys.orderBy(F.col("ts").desc(), F.col("request_id").desc()).limit(n)
-    # At most `n` rows (the limit itself).
-    rows = requests.join(F.broadcast(newest.select("request_id")), "request_id", "left_semi")
+    rows = requests.join(stored(newest.select("request_id"), "newest"), "request_id", "left_semi")
     return latest_events(request_event_log(rows), limit)
 
 

@@ -16,8 +16,8 @@ from sitecat.sources.catalog import Catalog
 CONTRIBUTOR_SEPARATOR = ", "
 
 
-def _initials_per_key(audit: DataFrame, key: str, users: DataFrame) -> DataFrame:
-    """key -> distinct initials of audited users, sorted, joined by ', '."""
+def contributors_of(audit: DataFrame, key: str, users: DataFrame) -> DataFrame:
+    """``key`` and ``contributors``: the distinct initials of its audited users, sorted, joined by ', '."""
     pairs = audit.select(key, "user_id").distinct()
     named = pairs.join(users.select(F.col("uid").alias("user_id"), "initials"), "user_id")
     return named.groupBy(key).agg(
@@ -30,7 +30,7 @@ def assets_with_contributors(cat: Catalog) -> DataFrame:
 
     Assets without audit rows are kept with null contributors.
     """
-    per_asset = _initials_per_key(cat.asset_audit, "asset_id", cat.users).withColumnRenamed("asset_id", "id")
+    per_asset = contributors_of(cat.asset_audit, "asset_id", cat.users).withColumnRenamed("asset_id", "id")
     return cat.assets.join(per_asset, "id", "left")
 
 
@@ -64,7 +64,7 @@ def _empty_if_null(c: str) -> Column:
 def links_with_roles(cat: Catalog) -> DataFrame:
     """Every approved link with ``roles``, ``ref_roles`` and ``contributors``."""
     lists = _role_lists(cat.link_roles, ["link_id"]).withColumnRenamed("link_id", "id")
-    people = _initials_per_key(cat.link_audit, "link_id", cat.users).withColumnRenamed("link_id", "id")
+    people = contributors_of(cat.link_audit, "link_id", cat.users).withColumnRenamed("link_id", "id")
     out = cat.links.join(lists, "id", "left").join(people, "id", "left")
     return out.select(*[c for c in cat.links.columns], _empty_if_null("roles"), _empty_if_null("ref_roles"), "contributors")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sitecat.functions import geometry as geo
 from sitecat.operators import integrity
 from sitecat.operators.ranking import ordered_positions
-from sitecat.session import checkpoint_root, scratch_path
+from sitecat.session import checkpoint_root, stored
 from sitecat.sources import requests as rq
 from sitecat.sources.catalog import Catalog
 from sitecat.sources.changes import StoredChanges, TableChange, merge_catalog, replaced
@@ -120,12 +120,8 @@ def judge(df: DataFrame, checks: list[tuple[str, Column]], key: list[Column] | N
 
 
 def settle(judged: DataFrame) -> DataFrame:
-    """Write judged requests to the checkpoint folder once: the outcomes and
-    every change derive from them, and should not re-run the checks.  As a stored
-    table they have a known size, so few of them join without a shuffle."""
-    path = scratch_path(judged.sparkSession, "judged")
-    judged.write.parquet(path)
-    return judged.sparkSession.read.schema(judged.schema).parquet(path)
+    """Store judged requests once: the outcomes and every change derive from them, and should not re-run the checks."""
+    return stored(judged, "judged")
 
 
 def outcomes_of(judged: DataFrame, *extra: str) -> DataFrame:
