@@ -2,29 +2,21 @@
 
 The catalogue's declared keys, references, vocabularies and length limits
 are checked as set operations over whole tables: duplicate keys by
-``groupBy().count()``, broken references by ``left_anti`` joins, vocabulary
-and length rules over an unpivoted (key, column, value) view.
+``groupBy().count()``, broken references by ``left_anti`` joins, and all
+vocabulary and length rules of a table in one pass over its rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitecat.operators.coded_values import CODED, vocabulary_terms
 from sitecat.sources.catalog import Catalog
 
-# Coded columns and the vocabulary that lists their permitted values.
-VOCABULARY_OF = {
-    "existence": "existence",
-    "origin_era": "origin_era",
-    "main_era": "main_era",
-    "function": "function",
-    "date_kind": "date_kind",
-    "role": "role",
-    "ref_role": "role",
-}
 CODED_MAX = 254  # coded columns, toponym and municipality
 # Length limits of user columns.
 USER_MAX = {"username": 50, "first_name": 40, "last_name": 40, "role": 20, "initials": 20}
@@ -66,27 +58,12 @@ def _fk(df: DataFrame, table: str, cols: list[str], target: DataFrame, target_co
     return _violations(missing, table, f"fk:{cols[0]}")
 
 
-def _unpivot(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])
-    return df.select(*KEYS[table], F.explode(pairs).alias("_p")).select(*KEYS[table], "_p.column", "_p.value")
-
-
-def _vocab(cat: Catalog, table: str, cols: list[str]) -> DataFrame:
-    vals = _unpivot(getattr(cat, table), table, cols).filter(F.col("value").isNotNull())
-    mapping = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(VOCABULARY_OF[c]))])
-    vals = vals.withColumn("vocabulary", mapping[F.col("column")])
-    # The vocabulary table is a fixed picker list (it does not grow with the
-    # catalogue), so it is broadcast.
-    names = F.broadcast(cat.vocabularies.select("vocabulary", F.col("name").alias("value")).distinct())
-    bad = vals.join(names, ["vocabulary", "value"], "left_anti")
-    return _violations(bad, table, F.concat(F.lit("vocab:"), F.col("column")))
-
-
-def _length(cat: Catalog, table: str, limits: dict[str, int]) -> DataFrame:
-    vals = _unpivot(getattr(cat, table), table, list(limits))
-    limit = F.create_map(*[x for c, n in limits.items() for x in (F.lit(c), F.lit(n))])[F.col("column")]
-    bad = vals.filter(F.length("value") > limit)
-    return _violations(bad, table, F.concat(F.lit("len:"), F.col("column")))
+def _value_rules(cat: Catalog, table: str, limits: dict[str, int], terms: dict[str, dict[str, list[str]]]) -> DataFrame:
+    """Broken vocabulary and length rules of a table, all checked in one pass over its rows."""
+    coded = {c: chain(*terms.get(vocabulary, {}).values()) for c, vocabulary in CODED.get(table, {}).items()}
+    rules = [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*known), F.lit(f"vocab:{c}")) for c, known in coded.items()]
+    rules += [F.when(F.length(c) > limit, F.lit(f"len:{c}")) for c, limit in limits.items()]
+    return _violations(getattr(cat, table).withColumn("_rule", F.explode(F.array_compact(F.array(*rules)))), table, F.col("_rule"))
 
 
 def catalogue_integrity_report(cat: Catalog) -> DataFrame:
@@ -108,19 +85,10 @@ def catalogue_integrity_report(cat: Catalog) -> DataFrame:
         _fk(cat.link_drafts, "link_drafts", ["asset_owner_id"], u, ["uid"]),
         _fk(cat.link_drafts, "link_drafts", ["ref_asset_owner_id"], u, ["uid"]),
     ]
-    asset_coded = ["existence", "origin_era", "main_era"]
-    link_coded = ["function", "date_kind"]
-    role_coded = ["role", "ref_role"]
-    for t in ("assets", "asset_drafts"):
-        parts.append(_vocab(cat, t, asset_coded))
-        parts.append(_length(cat, t, {c: CODED_MAX for c in asset_coded + ["toponym", "municipality"]}))
-    for t in ("links", "link_drafts"):
-        parts.append(_vocab(cat, t, link_coded))
-        parts.append(_length(cat, t, {c: CODED_MAX for c in link_coded}))
-    for t in ("link_roles", "link_draft_roles"):
-        parts.append(_vocab(cat, t, role_coded))
-        parts.append(_length(cat, t, {c: CODED_MAX for c in role_coded}))
-    parts.append(_length(cat, "users", USER_MAX))
+    terms = vocabulary_terms(cat.vocabularies)
+    places = {"assets": ["toponym", "municipality"], "asset_drafts": ["toponym", "municipality"]}
+    parts += [_value_rules(cat, t, dict.fromkeys([*coded, *places.get(t, [])], CODED_MAX), terms) for t, coded in CODED.items()]
+    parts.append(_value_rules(cat, "users", USER_MAX, terms))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.functions import geometry as geo
-from sitecat.operators import activity, batch, coded_values, integrity, layers, networks, review, search, spatial, stats, suggest, tiles, users, views, workflow
+from sitecat.operators import activity, batch, coded_values, footprint_repair, integrity, layers, networks, review, search, spatial, stats, suggest
+from sitecat.operators import tiles, timeline, users, views, workflow
 from sitecat.session import scratch_path
 from sitecat.streaming import changes, ingest
 from sitecat.sources import catalog as catalog_io
@@ -425,6 +426,19 @@ def asset_networks(spark: SparkSession, root: str) -> DataFrame:
     return networks.asset_networks(_cat(spark, root))
 
 
+def function_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.function_timeline(_cat(spark, root))
+
+
+def misplaced_assets(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.misplaced_assets(_cat(spark, root))
+
+
+def repair_footprints(spark: SparkSession, root: str) -> DataFrame:
+    """Broken and repaired footprints; the repaired tables go to a new scratch folder."""
+    return footprint_repair.repair_footprints(_cat(spark, root), scratch_path(spark, "repaired-footprints"))
+
+
 def asset_tiles(spark: SparkSession, root: str) -> DataFrame:
     """The map layer, stored by zoom in a new scratch folder."""
     return tiles.asset_tiles(_cat(spark, root), scratch_path(spark, "asset-tiles"))
