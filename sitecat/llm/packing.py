@@ -105,7 +105,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, length: in
     schema = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         closes = sentence_ends(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         # Documents not yet packed: ids, (doc_id, ids packed before, all ids).
@@ -153,8 +153,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, length: in
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode_all(text.as_py() for text in batch["text"])):
+                ids = encoded + end
                 parts.append(ids)
                 about.append((doc_id, 0, len(ids) // 4))
                 held += len(ids) // 4

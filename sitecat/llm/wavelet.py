@@ -139,7 +139,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int |
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         part = TaskContext.get().partitionId()
         number = start = held = 0
         doc_ids, lengths, parts = [], [], []
@@ -153,8 +153,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int |
             return pa.RecordBatch.from_pylist([row], schema=_ARROW)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode_all(text.as_py() for text in batch["text"])):
+                ids = encoded + end
                 doc_ids.append(doc_id)
                 lengths.append(len(ids) // 4)
                 parts.append(ids)
