@@ -2,8 +2,12 @@
 
 ``STAGES`` lists the stages in order.  Each takes (spark, documents, root) and
 returns a DataFrame, which is written as Parquet and read again as the next
-stage's documents.  All stages but the last return the columns of ``documents``.
+stage's documents.  All stages but the last return the columns of ``documents``, with
+their values, whatever names they have: the operators see doc_id and text alone.
 ``root`` is the folder of the corpus tables; its ``labels`` train the filters.
+
+Null texts count as empty.  Each stage says what it does with them and with
+repeated rows; without documents, all return none.
 """
 
 from __future__ import annotations
@@ -22,25 +26,31 @@ END_ID = 50256
 COPY_WORDS, COPY_ALIKE = 5, Fraction(4, 5)  # near copies share this much of their runs of so many words
 
 
+def _carried(documents: DataFrame) -> DataFrame:
+    """doc_id, text and ``_row``, which holds all columns out of the operators' reach."""
+    return documents.select("doc_id", "text", F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("_row"))
+
+
 def quality_rules(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that pass the base limits and the learned rules."""
+    """Keep the documents that pass the base limits and the learned rules; texts of under ten words, empty ones included, go."""
     rules = decision_list.learn_from_labels(documents, load(spark, root, "labels"))
-    return decision_list.judge_documents(documents, rules).filter("kept").select(documents.columns)
+    return decision_list.judge_documents(_carried(documents), rules).filter("kept").select("_row.*")
 
 
 def quality_classifier(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that the passage classifier finds good enough."""
+    """Keep the documents that the passage classifier finds good enough; equal texts stay or go together."""
     model = attention_quality.fit_quality(load(spark, root), load(spark, root, "labels"))
-    scored = attention_quality.score_quality(documents, model, "_score")
-    return scored.filter(F.col("_score") >= attention_quality.KEEP_FROM).select(documents.columns)
+    scored = attention_quality.score_quality(_carried(documents), model)
+    return scored.filter(F.col("score") >= attention_quality.KEEP_FROM).select("_row.*")
 
 
 def repeated_lines(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Take repeated lines out; a document that had text and has none left goes."""
-    cleaned = line_dedup.remove_repeated_lines(documents)
+    """Take repeated lines out; a document that had text and has none left goes, those without text stay."""
+    cleaned = line_dedup.remove_repeated_lines(_carried(documents))
     has_text = (F.col("n_removed") == 0) | (F.trim(F.col("text")) != "")
-    shortened = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return cleaned.filter(has_text).withColumn("n_chars", shortened.cast(documents.schema["n_chars"].dataType)).select(documents.columns)
+    shortened = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("_row.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": shortened.cast(documents.schema["n_chars"].dataType)}
+    return cleaned.filter(has_text).select(*(changed.get(name, F.col("_row")[name]).alias(name) for name in documents.columns))
 
 
 def near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -51,10 +61,10 @@ def near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFra
     first = groups.groupBy("group").agg(F.min("own").alias("first"))
     later = groups.join(first, "group").filter("own != first").select("own.*")
     later = later.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-    hashed = documents.withColumn("_hash", F.xxhash64(text_of()))
+    hashed = _carried(documents).withColumn("_hash", F.xxhash64(text_of()))
     kept = hashed.join(later, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash")), "left_anti")
     again = F.row_number().over(Window.partitionBy("doc_id", "_hash").orderBy("_hash"))
-    return kept.withColumn("_again", again).filter((F.col("_again") == 1) | (F.trim(text_of()) == "")).select(documents.columns)
+    return kept.withColumn("_again", again).filter((F.col("_again") == 1) | (F.trim(text_of()) == "")).select("_row.*")
 
 
 def packed(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

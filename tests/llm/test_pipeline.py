@@ -1,5 +1,7 @@
 """The whole pipeline over a small corpus and over odd rows."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -28,3 +30,20 @@ def test_near_copies_with_a_few_changed_words_go(spark, sf0001):
     for other, stay in ((1, [0]), (2, [0, 2])):
         documents = spark.createDataFrame([(i, texts[i]) for i in (0, other)], "doc_id long, text string")
         assert sorted(r["doc_id"] for r in corpus_pipeline.near_copies(spark, documents, sf0001).collect()) == stay
+
+
+def test_columns_come_back_as_they_were(spark, sf0001, odd_documents, no_documents):
+    """Columns named like those that the operators add keep their values."""
+    names = ["rule", "base_failed", "kept", "n_lines", "n_removed", "_score", "_hash", "_again", "_removed", "group"]
+    mark = {name: F.concat(F.lit(name), F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))) for name in names}
+    clashing, none = odd_documents.withColumns(mark), no_documents.withColumns(mark)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, clashing, sf0001).collect()
+        assert rows and rows[0].__fields__ == clashing.columns, name
+        for row in rows:
+            assert all(row[column] == f"{column}{'none' if row['doc_id'] is None else row['doc_id']}" for column in names), name
+            assert row["score"] == row["counts"] == "old", name
+        assert stage(spark, none, sf0001).count() == 0, name
+    packed = corpus_pipeline.packed(spark, clashing, sf0001)
+    assert packed.select("doc_id").distinct().count() == clashing.select("doc_id").distinct().count()
+    assert corpus_pipeline.packed(spark, none, sf0001).count() == 0
