@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecat.llm import attention_quality, decision_list, fingerprints, hadamard_clusters, jaccard, lattice, line_dedup, packing, pieces, url_filter, wavelet
+from sitecat.llm import attention_quality, decision_list, hadamard_clusters, jaccard, lattice, line_dedup, packing, pieces, url_filter, wavelet
 from sitecat.llm.documents import fold, load, tokenizer_path
 from sitecat.llm.personal_data import with_personal_data
 from sitecat.session import scratch_path
@@ -52,25 +52,6 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "url_score")
 
 
-def edit_resistance(spark: SparkSession, root: str) -> DataFrame:
-    """How well fingerprints recognise every document after its last quarter is replaced, and tell it from the next one."""
-    rows = fingerprints.with_next_document(load(spark, root))
-    size = F.char_length("text")
-    moved = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - moved), F.substring("next_text", F.lit(1), moved))
-    rows = rows.withColumns({"n_chars": size.cast("long"), "edited": edited})
-    rows = rows.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def learned_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Count words, symbols and repeats of every document and judge it by the base limits and the learned rules."""
     documents = load(spark, root)
