@@ -14,6 +14,10 @@ component.  Nodes that are then still apart have inverted lists of their rarest
 shingles, and only those that meet there are compared, so neither large groups of
 near copies nor common passages need a comparison of all pairs, and no link
 between components is missed.
+
+Pairs to compare are first tried on sketches, about one bit for each shingle,
+which show a number of differences that the sets have at least.  Whole sets are
+only sent for the pairs that this leaves.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from sitecat.llm.documents import text_of
 from sitecat.llm.shipping import ship
 from sitecat.llm.words import find_words, mix, shingles, text_slices
 from sitecat.operators.components import connected_components
-from sitecat.session import scratch_path
+from sitecat.session import scratch_path, stored
 
 SHINGLE_WORDS = 4
 ALIKE = Fraction(85, 100)
@@ -45,7 +49,6 @@ SHORT_LIST = 6  # nodes of a list that are compared in all pairs at once
 LEADERS = 4  # of a group whose nodes share many lists
 LEADER_ROUNDS = 2
 COUNTED_BITS = 18  # of the hash buckets that shingles are counted in
-BROADCAST_SHINGLES = 4_000_000
 BROADCAST_IDS = 1_000_000
 
 _SEED = 0xA24BAED4963EE407
@@ -105,6 +108,28 @@ class _Sets:
         self.names = mix(sums[self.ends] - sums[self.ends - self.counts] + self.counts.astype(np.uint64)).view(np.int64)
 
 
+    def sketches(self) -> pa.ListArray:
+        """For each set, the parities of the numbers of its shingles in hash buckets: 64 to a word, a power of two of words.
+
+        Each shingle that only one of two sets holds changes one parity, so the
+        sets have no fewer differences than their sketches.
+        """
+        words = np.int64(1) << np.log2(np.maximum(self.counts // 64, 1)).astype(np.int64)
+        ends = np.cumsum(words)
+        hashed = mix(self.found ^ np.uint64(_SEED))
+        at = (ends - words)[self.doc] + (hashed.view(np.int64) & (words[self.doc] - 1))
+        parities = np.zeros(int(words.sum()), np.uint64)
+        np.bitwise_xor.at(parities, at, np.uint64(1) << (hashed >> np.uint64(58)))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(parities.view(np.int64)))
+
+
+def sketched_differences(a: np.ndarray, b: np.ndarray) -> int:
+    """Differences between two sketches; the longer one is folded to the length of the other."""
+    words = min(len(a), len(b))
+    folded = np.bitwise_xor.reduce(np.concatenate([a, b]).reshape(-1, words), axis=0)
+    return int(np.bitwise_count(folded.view(np.uint64)).sum())
+
+
 def _block_keys(sets: _Sets, chosen: np.ndarray, ahead: int, alike: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """(set, key) of every block of the chosen sets, in the class of their size or the one ``ahead``.
 
@@ -238,8 +263,23 @@ def _runs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([key, pa.array(np.concatenate([pairs[:, 0], node[long]])), other], ["key", "node", "other"])
 
 
-def _alike_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction, few_b: bool = False) -> DataFrame:
-    """(x, y) of the pairs (a, b, x, y) whose sets a and b are alike; ``few_b``: b takes few values, whose sets may fit into memory."""
+def _possible_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction) -> DataFrame:
+    """The pairs (a, b, x, y) whose sets a and b may be alike by their sizes and sketches."""
+
+    @F.arrow_udf("long")
+    def differences(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([sketched_differences(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b)], pa.int64())
+
+    first = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("of_a"))
+    second = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("of_b"))
+    n, m = F.col("n_a"), F.col("n_b")
+    sized = pairs.join(first, "a").join(second, "b").filter(alike.numerator * F.greatest(n, m) <= alike.denominator * F.least(n, m))
+    most = (alike.denominator - alike.numerator) * (n + m)
+    return sized.filter((alike.denominator + alike.numerator) * differences("of_a", "of_b") <= most).select("a", "b", "x", "y")
+
+
+def _alike_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction) -> DataFrame:
+    """(x, y) of the pairs (a, b, x, y) whose sets a and b are alike."""
 
     @F.arrow_udf("long")
     def common(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -250,16 +290,14 @@ def _alike_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction, few_b: bool
             found.append(int((y[place] == x).sum()))
         return pa.array(found, pa.int64())
 
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
-    second = second.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    if few_b:
-        elements = second.agg(F.sum(F.size("of_b"))).first()[0] or 0
-        second = F.broadcast(second) if elements <= BROADCAST_SHINGLES else second
-    n, m = F.size("of_a"), F.size("of_b")
-    possible = pairs.join(first, "a").join(second, "b").filter(alike.numerator * F.greatest(n, m) <= alike.denominator * F.least(n, m))
-    both = common("of_a", "of_b")
-    checked = possible.select("x", "y", (n + m).alias("sizes"), both.alias("both"))
+    possible = stored(_possible_pairs(pairs, sets, alike), "possible")
+
+    def side(name: str) -> DataFrame:
+        needed = sets.join(possible.select(F.col(name).alias("node")).distinct(), "node", "left_semi")
+        return needed.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
+
+    both, sizes = common("of_a", "of_b"), F.size("of_a") + F.size("of_b")
+    checked = possible.join(side("a"), "a").join(side("b"), "b").select("x", "y", sizes.alias("sizes"), both.alias("both"))
     return checked.filter(alike.denominator * F.col("both") >= alike.numerator * (F.col("sizes") - F.col("both"))).select("x", "y")
 
 
@@ -291,9 +329,8 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS, alike: Fract
 
     # The sets of all nodes in a list, each from one of its documents.
     wanted = lists.select("node").unionByName(lists.filter("other is not null").select(F.col("other").alias("node"))).distinct()
-    chosen = filled.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    chosen.write.parquet(f"{path}/chosen")
-    chosen = spark.read.parquet(f"{path}/chosen")
+    firsts = filled.join(wanted, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    chosen = stored(firsts.select("node", F.col("first.doc_id").alias("_doc_id"), F.col("first.text_hash").alias("_text_hash")), "chosen")
     few = chosen.count() <= BROADCAST_IDS
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,11 +338,13 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS, alike: Fract
             for _, data, offsets in text_slices(batch["text"]):
                 sets = _Sets(data, offsets, size)
                 found = pa.ListArray.from_arrays(pa.array(np.append(0, sets.ends).astype(np.int32)), pa.array(sets.found.view(np.int64) ^ np.int64(-(1 << 63))))
-                yield pa.RecordBatch.from_arrays([pa.array(sets.names), found], ["node", "shingles"])
+                columns = [pa.array(sets.names), pa.array(sets.counts.astype(np.int64)), sets.sketches(), found]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sketch", "shingles"])
 
-    of_interest = rows.join(F.broadcast(chosen) if few else chosen, "doc_id", "left_semi").select("text")
-    of_interest.mapInArrow(collect_sets, "node long, shingles array<long>").dropDuplicates(["node"]).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    # Repeated rows are dropped as texts, which shrink better than hashes on their way.
+    is_chosen = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    of_interest = rows.join(F.broadcast(chosen) if few else chosen, is_chosen).select("node", "text").dropDuplicates(["node"])
+    sets = stored(of_interest.select("text").mapInArrow(collect_sets, "node long, n long, sketch array<long>, shingles array<long>"), "sets")
 
     # Each turn links the components found so far; x and y are those of a and b.
     listed = listed.withColumn("component", F.col("node"))
@@ -314,9 +353,10 @@ def link_documents(documents: DataFrame, size: int = SHINGLE_WORDS, alike: Fract
         by_leader = turn < LEADER_ROUNDS
         found = _leader_pairs(listed, turn) if by_leader else _pairs_apart(listed, sets, alike)
         found.distinct().write.parquet(f"{path}/compared-{turn}")
-        links = _alike_pairs(spark.read.parquet(f"{path}/compared-{turn}"), sets, alike, few_b=by_leader)
+        compared = spark.read.parquet(f"{path}/compared-{turn}")
         if not turn:
-            links = links.unionByName(_alike_pairs(pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y")), sets, alike))
+            compared = compared.unionByName(pairs.select("a", "b", F.col("a").alias("x"), F.col("b").alias("y")))
+        links = _alike_pairs(compared, sets, alike)
         connected_components(links, "x", "y").write.parquet(f"{path}/merged-{turn}")
         latest = spark.read.parquet(f"{path}/merged-{turn}").select(F.col("node").alias("_before"), F.col("component").alias("_now"))
         grouped = _renamed(grouped, "group", latest)

@@ -67,6 +67,22 @@ def test_long_sets_of_a_lower_similarity_are_linked(spark):
     assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == components(rows, 5, Fraction(4, 5))
 
 
+def test_sketches_never_show_more_differences_than_the_sets_have():
+    rng = random.Random(5)
+    texts = [""]
+    for n in (3, 40, 70, 150, 700, 9000):
+        words = [str(rng.random()) for _ in range(n)]
+        texts += [" ".join(words), " ".join(words[n // 20 :]), " ".join(words[: n // 2] + ["new"] + words[n // 2 :]), " ".join(reversed(words))]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    sets = jaccard._Sets(data, np.cumsum([0, *map(len, texts)]), 4)
+    sketches = [x.values.to_numpy() for x in sets.sketches()]
+    found = [set(sets.found[end - n : end].tolist()) for n, end in zip(sets.counts, sets.ends)]
+    shown = np.array([[jaccard.sketched_differences(a, b) for b in sketches] for a in sketches])
+    real = np.array([[len(a ^ b) for b in found] for a in found])
+    assert (shown <= real).all() and (shown == shown.T).all()
+    assert shown[-4, -1] > 0.3 * len(found[-1])  # texts without a common run of words
+
+
 def kept_lines(rows):
     seen, variants, out = set(), set(), []
     for i, text in rows:
