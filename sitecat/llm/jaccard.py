@@ -292,9 +292,11 @@ def _alike_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction) -> DataFram
 
     possible = stored(_possible_pairs(pairs, sets, alike), "possible")
 
+    needed = stored(possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "needed")
+    chosen = sets.join(F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed, "node", "left_semi")
+
     def side(name: str) -> DataFrame:
-        needed = sets.join(possible.select(F.col(name).alias("node")).distinct(), "node", "left_semi")
-        return needed.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
+        return chosen.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
 
     both, sizes = common("of_a", "of_b"), F.size("of_a") + F.size("of_b")
     checked = possible.join(side("a"), "a").join(side("b"), "b").select("x", "y", sizes.alias("sizes"), both.alias("both"))
