@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sitecat.llm.documents import text_of
 from sitecat.session import scratch_path
 
-FEWEST_WORDS_EDITED = 10  # shorter lines are only compared whole
+FEWEST_WORDS_EDITED = 10
 BROADCAST_LINES = 1_000_000
 BLANKS = " \t\r\f\x0b"
 UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
@@ -35,14 +35,14 @@ def _lines(documents: DataFrame) -> DataFrame:
     return filled.select("doc_id", "tie", "line", F.split(F.lower(F.btrim(spaced, F.lit(BLANKS))), r"\s+").alias("words"))
 
 
-def _halves(words: Column) -> Column:
+def _halves(words: Column, fewest_words: int) -> Column:
     """Hashes of the first and of the last half; lines within one edit share one, whichever of them is longer."""
     n = F.size(words)
     found = []
     for half in (F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")):
         found.append(F.xxhash64(F.lit(0), half, F.slice(words, F.lit(1), half)))
         found.append(F.xxhash64(F.lit(1), half, F.slice(words, n - half + 1, half)))
-    return F.when(n >= FEWEST_WORDS_EDITED, F.array_distinct(F.array(*found))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(n >= fewest_words, F.array_distinct(F.array(*found))).otherwise(F.array().cast("array<bigint>"))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -83,18 +83,20 @@ def within_one_edit(a: Column, b: Column) -> Column:
     )
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, fewest_words: int = FEWEST_WORDS_EDITED) -> DataFrame:
     """(doc_id, tie, removed): the numbers, from 0, of the lines to remove from each document that has any.
 
     The earliest occurrence by doc_id, text hash and line number stays.  A line
-    goes if any earlier line equals it or, from ten words on, is within one
-    edited word of it.
+    goes if any earlier line equals it or, where both have ``fewest_words`` or
+    more, is within one edited word of it.
     """
+    if fewest_words < 3:  # halves of shorter lines may be empty
+        raise ValueError(f"fewest_words must be 3 or more, not {fewest_words}")
     spark = documents.sparkSession
     path = scratch_path(spark, "lines")
     lines = _lines(documents)
     place = F.struct("doc_id", "tie", "line")
-    lines.select("doc_id", "tie", "line", F.xxhash64("words").alias("hash"), _halves(F.col("words")).alias("halves")).write.parquet(f"{path}/lines")
+    lines.select("doc_id", "tie", "line", F.xxhash64("words").alias("hash"), _halves(F.col("words"), fewest_words).alias("halves")).write.parquet(f"{path}/lines")
     listed = spark.read.parquet(f"{path}/lines")
     listed.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves")).write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
@@ -125,16 +127,20 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return repeats.groupBy("doc_id", "tie").agg(F.collect_set("line").alias("removed"))
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, fewest_words: int = FEWEST_WORDS_EDITED) -> DataFrame:
     """The documents with repeated lines taken out of ``text``, and ``n_lines`` and ``n_removed``.
 
+    Lines of fewer than ``fewest_words`` words, 3 at least, are only compared whole: one
+    other word mostly gives a short line another meaning.  Longer ones also go if
+    they are within one edited word of an earlier line.
+
     ``n_lines`` counts the lines before.  All documents stay, also those left
     without text; null texts stay null.  Rows equal in doc_id and text count as
     one document and all keep the same lines.  Existing columns of the two names
     are replaced.
     """
     kept = documents.drop("n_lines", "n_removed")
-    removed = repeated_lines(documents).select(F.col("doc_id").alias("_doc_id"), F.col("tie").alias("_tie"), F.col("removed").alias("_removed"))
+    removed = repeated_lines(documents, fewest_words).select(F.col("doc_id").alias("_doc_id"), F.col("tie").alias("_tie"), F.col("removed").alias("_removed"))
     joined = kept.join(removed, kept["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(text_of()) == F.col("_tie")), "left")
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))

@@ -83,14 +83,14 @@ def test_sketches_never_show_more_differences_than_the_sets_have():
     assert shown[-4, -1] > 0.3 * len(found[-1])  # texts without a common run of words
 
 
-def kept_lines(rows):
+def kept_lines(rows, fewest_words=10):
     seen, variants, out = set(), set(), []
     for i, text in rows:
         kept = []
         for line in text.split("\n"):
             words = tuple(re.sub("([\u3040-\u30ff\u4e00-\u9fff])", r" \1 ", line).lower().split())
             n, own = len(words), set()
-            if n >= 10:
+            if n >= fewest_words:
                 own = {(n, j, words[:j], words[j + 1 :]) for j in range(n)} | {(n + 1, j, words[:j], words[j:]) for j in range(n + 1)}
             if not n or words not in seen and not own & variants:
                 kept.append(line)
@@ -129,6 +129,21 @@ def test_short_lines_and_lines_without_blanks(spark):
     assert sorted(map(tuple, cleaned)) == kept_lines(rows) == [(0, "\n".join(first)), (1, ""), (2, "new"), (3, "\n\n")]
 
 
+@pytest.mark.parametrize("fewest_words", [3, 5])
+def test_edited_lines_go_from_the_given_length_on(spark, fewest_words):
+    rows = []
+    for n in range(1, 8):
+        words = [f"{n}{letter}" for letter in "abcdefg"[:n]]
+        edits = [words[:at] + new + words[at + gone :] for at in range(n) for new, gone in ((["new"], 1), ([], 1), (["new"], 0))]
+        rows += [(len(rows) + i, " ".join(line)) for i, line in enumerate([words, *edits])]
+    cleaned = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), fewest_words).select("doc_id", "text").collect()
+    assert sorted(map(tuple, cleaned)) == kept_lines(rows, fewest_words)
+    kept = {text for _, text in cleaned}
+    below, at = fewest_words - 1, fewest_words
+    edited = lambda n: " ".join(["new", *(f"{n}{letter}" for letter in "abcdefg"[1:n])])
+    assert edited(below) in kept and edited(at) not in kept
+
+
 def test_one_edit(spark):
     cases = [("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a c", True), ("b c", "a b c", True), ("a b c", "c b a", False), ("a b", "a b c d", False)]
     rows = spark.createDataFrame([(a.split(), b.split(), x) for a, b, x in cases], "a array<string>, b array<string>, x boolean")
