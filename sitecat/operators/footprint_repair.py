@@ -50,11 +50,11 @@ def _repair(table: DataFrame, keys: list[str], provinces: DataFrame) -> DataFram
         rows = rows.withColumn(name, ~F.col("_next").eqNullSafe(F.col("geom"))).withColumn("geom", F.col("_next")).drop("_next")
     rows = stored(rows, "footprints")
 
-    sites = rows.filter("not broken and geom is not null").select(*keys, geo.centroid("geom").alias("c"))
+    sites = stored(rows.filter("not broken and geom is not null").select(*keys, geo.centroid("geom").alias("c")), "centroids")
     ways = F.explode(F.array(*(F.struct(F.lit(turned).alias("turned"), F.col("c")[turned].alias("x"), F.col("c")[1 - turned].alias("y")) for turned in (0, 1))))
     hits = in_provinces(sites.select(*keys, ways.alias("way")).select(*keys, "way.*"), provinces)
     swapped = hits.groupBy(*keys).agg((F.min("turned") == 1).alias("swapped")).filter("swapped")
-    rows = rows.join(swapped, keys, "left").withColumn("swapped", F.coalesce("swapped", F.lit(False)))
+    rows = rows.join(stored(swapped, "swapped"), keys, "left").withColumn("swapped", F.coalesce("swapped", F.lit(False)))
     turned = _each_ring(F.col("geom"), lambda ring: F.transform(ring, F.reverse))
     return rows.withColumn("geom", F.when(F.col("swapped"), turned).otherwise(F.col("geom"))).select(*table.columns, "broken", "repeated", "open", "swapped")
 
@@ -70,7 +70,7 @@ def repair_footprints(cat: Catalog, out_root: str) -> DataFrame:
     reports = []
     for name, keys in REPAIRED.items():
         table = cat.tables()[name]
-        repaired = stored(_repair(table, keys, cat.provinces), "repaired")
+        repaired = _repair(table, keys, cat.provinces)
         repaired.select(*table.columns).write.mode("errorifexists").parquet(os.path.join(out_root, name))
         owner = F.col("owner_id") if "owner_id" in keys else F.lit(None).cast("bigint")
         changed = repaired.filter("broken or repeated or open or swapped")
