@@ -1,21 +1,23 @@
 """Many searches in one job: every logged search answered together.
 
-A naive plan joins every request with every row and filters.  Instead:
+A naive plan joins every request with every row, filters, and sorts what is left.
+Instead:
 
 1. Requests are reduced to distinct *filters* (what matches) and, per
    filter, the sort orders and page ends asked for.
-2. Each filter gets candidate rows through an equi-join on its most
-   selective condition: an exact id, an endpoint id, a lower-case trigram of
-   its longest literal term (against a trigram index of just the columns and
-   trigrams that filters need), or an exact existence value.  Filters with
-   none of these (no filter at all, only an id range, only very short terms)
-   take the rows of their id range.
-3. Candidates are verified with the full predicate, the same Column logic as
-   the single search.
-4. Per (filter, sort order) only the first ``max(limit * page)`` ranks are
-   needed.  They come from a salted two-phase top-k, so a filter matching a
-   large share of the table is ranked across many tasks, never one.
-5. Each request takes its slice of ranks; ``total`` is the filter's count.
+2. Rows meet filters through an equi-join on the filter's most selective
+   condition: an exact id, an endpoint id, a lower-case trigram of its longest
+   literal term (in just the columns that filters need), or an exact existence
+   value.  Filters with none of these (no filter at all, only an id range, only
+   very short terms) meet the rows of their id range.  The full predicate, the
+   same Column logic as the single search, is tested right there.
+3. Matches are never stored: a filter may match a large share of the table, once
+   for each sort order.  ``total`` is a count of them; for the pages, only rows that
+   can still be on one are sent on.  The last row of the pages asked for, taken from
+   a quarter of the table, is never before the last one of the whole table, so it
+   bounds what has to be ranked.  Bounds come from ever larger parts of the table,
+   the last ranks from the whole table.
+4. Each request takes its slice of ranks.
 """
 
 from __future__ import annotations
@@ -23,17 +25,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecat.functions import text
 from sitecat.operators.rangejoin import range_join
-from sitecat.operators.ranking import top_k_per_group
-from sitecat.session import checkpoint_root
+from sitecat.session import checkpoint_root, stored
 from sitecat.sources import requests as rq
 
 GRAM = 3
-SALTS = 32
+PART = 4  # each part of the table that gives bounds is so many times the one before
+FIRST_PART_ROWS = 10_000
 _WILDCARDS = r"[%_\\]"
 
 
@@ -105,129 +107,133 @@ def _longest_run(term: Column) -> Column:
     return F.get(F.array_sort(runs, lambda a, b: F.length(b) - F.length(a)), 0)
 
 
+def _contains(value: Column, column: str) -> Column:
+    """Whether a row's text fits the filter's term; a term without wildcards needs no pattern."""
+    plain = F.col(f"w_{column}")
+    return F.when(plain.isNotNull(), F.coalesce(F.contains(F.lower(value), plain), F.lit(False))).otherwise(text.ilike(value, F.col(f"p_{column}")))
+
+
 def _predicate(shape: SearchShape) -> Column:
     cond = text.id_bounds_condition(F.col("id"), F.col("f_id_eq"), F.col("f_id_lo"), F.col("f_id_hi"))
-    for c in shape.term_columns.values():
-        p = F.col(f"p_{c}")
-        cond = cond & (p.isNull() | text.ilike(F.col(c), p))
     for c in shape.equal_columns.values():
         e = F.col(f"e_{c}")
         cond = cond & (e.isNull() | F.coalesce(F.col(c) == e, F.lit(False)))
     for c in shape.exact_columns.values():
         x = F.col(f"x_{c}")
         cond = cond & (x.isNull() | F.coalesce(F.col(c) == x, F.lit(False)))
+    for c in shape.term_columns.values():
+        cond = cond & (F.col(f"p_{c}").isNull() | _contains(F.col(c), c))
     return cond
 
 
-def _candidates(rows: DataFrame, filters: DataFrame, shape: SearchShape) -> DataFrame:
-    """(filter_id, id) pairs that may match; a superset of the true matches."""
+def _routed(filters: DataFrame, rows: DataFrame, shape: SearchShape) -> DataFrame:
+    """Filters with the condition through which they meet rows: ``_route``, its column ``_on``, and what it looks for."""
     term_cols = list(shape.term_columns.values())
     runs = F.array(*[F.struct(F.lit(c).alias("col"), _longest_run(F.col(f"t_{c}")).alias("run")) for c in term_cols])
     best = F.get(F.array_sort(F.filter(runs, lambda r: F.length(r["run"]) >= GRAM), lambda a, b: F.length(b["run"]) - F.length(a["run"])), 0)
-    f = filters.withColumn("_best", best)
-    eq_cols = list(shape.equal_columns.values())
-    first_eq = F.coalesce(*[F.when(F.col(f"e_{c}").isNotNull(), F.lit(c)) for c in eq_cols]) if eq_cols else F.lit(None).cast("string")
-    exact_cols = list(shape.exact_columns.values())
-    first_exact = F.coalesce(*[F.when(F.col(f"x_{c}").isNotNull(), F.lit(c)) for c in exact_cols]) if exact_cols else F.lit(None).cast("string")
-    route = (
-        F.when(F.col("f_id_eq").isNotNull(), F.lit("id"))
-        .when(first_eq.isNotNull(), F.lit("eq"))
-        .when(F.col("_best").isNotNull(), F.lit("gram"))
-        .when(first_exact.isNotNull(), F.lit("exact"))
-        .otherwise(F.lit("range"))
-    )
-    # Small (one row per distinct filter) and read by every candidate branch.
-    f = f.withColumn("_route", route).withColumn("_eq_col", first_eq).withColumn("_exact_col", first_exact).checkpoint()
-
-    parts = [f.filter(F.col("_route") == "id").select("filter_id", F.col("f_id_eq").alias("id")).join(rows.select("id"), "id", "left_semi")]
-
-    for c in eq_cols:
-        fe = f.filter((F.col("_route") == "eq") & (F.col("_eq_col") == c)).select("filter_id", F.col(f"e_{c}").alias("_k"))
-        parts.append(fe.join(rows.select("id", F.col(c).alias("_k")), "_k").select("filter_id", "id"))
-
-    for c in exact_cols:
-        fx = f.filter((F.col("_route") == "exact") & (F.col("_exact_col") == c)).select("filter_id", F.col(f"x_{c}").alias("_k"))
-        parts.append(fx.join(rows.select("id", F.col(c).alias("_k")), "_k").select("filter_id", "id"))
-
-    gram_filters = f.filter(F.col("_route") == "gram").select(
-        "filter_id", F.col("_best.col").alias("_col"), F.substring(F.col("_best.run"), 1, GRAM).alias("_gram")
-    )
-    needed = gram_filters.select("_col", "_gram").distinct()
-    # Index only the columns some filter drives on: at most one name per
-    # term column, so this read of the filter table is bounded.
-    driving = {r["_col"] for r in gram_filters.select("_col").distinct().collect()}
-    index_parts = [rows.sparkSession.createDataFrame([], "id bigint, _col string, _gram string")]
-    for c in [c for c in term_cols if c in driving]:
-        s = F.lower(F.col(c))
-        grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - GRAM + 1, F.lit(1))), lambda i: F.substring(s, i, GRAM))
-        index_parts.append(
-            rows.filter(F.length(F.col(c)) >= GRAM).select("id", F.lit(c).alias("_col"), F.explode(F.array_distinct(grams)).alias("_gram"))
-        )
-    index = reduce(DataFrame.unionByName, index_parts).join(needed, ["_col", "_gram"], "left_semi")
-    parts.append(gram_filters.join(index, ["_col", "_gram"]).select("filter_id", "id"))
-
-    ranged = f.filter(F.col("_route") == "range").select(
-        "filter_id",
-        F.coalesce(F.col("f_id_lo"), F.lit(-(1 << 62))).alias("_lo"),
-        F.coalesce(F.col("f_id_hi"), F.lit(1 << 62)).alias("_hi"),
-    )
+    routes = [F.when(F.col("f_id_eq").isNotNull(), F.struct(F.lit("equal").alias("route"), F.lit("id").alias("on")))]
+    routes += [F.when(F.col(f"e_{c}").isNotNull(), F.struct(F.lit("equal").alias("route"), F.lit(c).alias("on"))) for c in shape.equal_columns.values()]
+    routes += [F.when(F.col("_best").isNotNull(), F.struct(F.lit("gram").alias("route"), F.col("_best.col").alias("on")))]
+    routes += [F.when(F.col(f"x_{c}").isNotNull(), F.struct(F.lit("equal").alias("route"), F.lit(c).alias("on"))) for c in shape.exact_columns.values()]
+    routes += [F.struct(F.lit("range").alias("route"), F.lit("id").alias("on"))]
     bounds = rows.agg(F.min("id").alias("_min"), F.max("id").alias("_max"))
-    ranged = ranged.crossJoin(F.broadcast(bounds)).select(
-        "filter_id", F.greatest("_lo", "_min").alias("_lo"), F.least("_hi", "_max").alias("_hi")
+    f = filters.withColumn("_best", best).withColumn("_by", F.coalesce(*routes)).crossJoin(F.broadcast(bounds))
+    # LIKE patterns are built once per filter, not once per row.
+    terms = [F.col(f"t_{c}") for c in term_cols]
+    return f.select(
+        *[c for c in filters.columns if not c.startswith("t_")],
+        *[text.like_pattern(t).alias(f"p_{c}") for c, t in zip(term_cols, terms)],
+        *[F.when(~t.rlike(_WILDCARDS), F.lower(t)).alias(f"w_{c}") for c, t in zip(term_cols, terms)],
+        F.col("_by.route").alias("_route"),
+        F.col("_by.on").alias("_on"),
+        F.substring(F.col("_best.run"), 1, GRAM).alias("_gram"),
+        F.greatest("f_id_lo", "_min").alias("_lo"),
+        F.least("f_id_hi", "_max").alias("_hi"),
     )
-    parts.append(range_join(rows.select("id"), "id", ranged, "_lo", "_hi").select("filter_id", "id"))
-    return reduce(DataFrame.unionByName, parts).distinct()
-
-
-def _sort_value(shape: SearchShape, numeric: set[str]) -> Column:
-    """The sort column picked by ``order_by``, as struct(n, s): numeric
-    columns sort by number, text columns by text; null stays null."""
-    out = F.lit(None).cast("struct<n:bigint,s:string>")
-    for col in sorted(set(shape.sort_columns.values()) - {"id"}):
-        c = F.col(col)
-        value = F.struct(
-            (c.cast("bigint") if col in numeric else F.lit(None).cast("bigint")).alias("n"),
-            (F.lit(None).cast("string") if col in numeric else c.cast("string")).alias("s"),
-        )
-        out = F.when((F.col("order_by") == F.lit(col)) & c.isNotNull(), value).otherwise(out)
-    return out
 
 
-def _top_ranks(matches: DataFrame, group: list[str], ascending: bool) -> DataFrame:
-    if ascending:
-        order = [F.col("_s").asc_nulls_last(), F.col("id").asc()]
-    else:
-        order = [F.col("_s").desc_nulls_first(), F.col("_tie").asc()]
-    return top_k_per_group(matches, group, order, F.col("top_n"), salt_key="id", salts=SALTS)
+def _matches(rows: DataFrame, filters: DataFrame, routes: list[tuple[str, str]], shape: SearchShape) -> DataFrame:
+    """Every row beside every filter it fulfils, once: a filter has one route, and a row one place on it."""
+    met = [rows.crossJoin(filters.limit(0))]
+    keys = {"id": "f_id_eq"} | {c: f"e_{c}" for c in shape.equal_columns.values()} | {c: f"x_{c}" for c in shape.exact_columns.values()}
+    for route, on in routes:
+        own = filters.filter((F.col("_route") == route) & (F.col("_on") == on))
+        if route == "equal":
+            met.append(rows.join(own, F.col(on) == F.col(keys[on])))
+        elif route == "gram":
+            s = F.lower(F.col(on))
+            grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - GRAM + 1, F.lit(1))), lambda i: F.substring(s, i, GRAM))
+            spelt = rows.filter(F.length(F.col(on)) >= GRAM).withColumn("_has", F.explode(F.array_distinct(grams)))
+            met.append(spelt.join(own, F.col("_has") == F.col("_gram")))
+        else:
+            met.append(range_join(rows, "id", own, "_lo", "_hi"))
+    columns = rows.columns + filters.columns
+    return reduce(DataFrame.unionByName, [m.select(*columns) for m in met]).filter(_predicate(shape))
+
+
+def _sort_key(shape: SearchShape, numeric: set[str]) -> Column:
+    """What ``order_by`` sorts by, to be read upwards if ``ascending``, else downwards.
+
+    Numeric columns sort by number, text columns by text.  Nulls come last upwards and
+    first downwards; ties go by id upwards either way.
+    """
+    number, words, missing = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(False)
+    for col in sorted(set(shape.sort_columns.values())):
+        chosen = F.col("order_by") == F.lit(col)
+        missing = F.when(chosen, F.col(col).isNull()).otherwise(missing)
+        if col in numeric:
+            number = F.when(chosen, F.col(col).cast("bigint")).otherwise(number)
+        else:
+            words = F.when(chosen, F.col(col).cast("string")).otherwise(words)
+    tie = F.when(F.col("ascending"), F.col("id")).otherwise(F.bitwise_not(F.col("id")))
+    return F.struct(missing.alias("missing"), number.alias("number"), words.alias("words"), tie.alias("tie"))
+
+
+def _first_ranks(matches: DataFrame, sorts: DataFrame, key: Column) -> DataFrame:
+    """The first ``top_n`` matches of every sort order, with ``rank``; those behind its ``bound`` are not looked at."""
+    m = matches.join(sorts, "filter_no").withColumn("_key", key)
+    within = F.when(F.col("ascending"), F.col("_key") <= F.col("bound")).otherwise(F.col("_key") >= F.col("bound"))
+    m = m.filter(F.col("bound").isNull() | within).select("sort_no", "ascending", "top_n", "id", "_key")
+    # One of the two is null throughout a sort order.
+    order = [F.when(F.col("ascending"), F.col("_key")).asc(), F.when(~F.col("ascending"), F.col("_key")).desc()]
+    return m.withColumn("rank", F.row_number().over(Window.partitionBy("sort_no").orderBy(*order))).filter(F.col("rank") <= F.col("top_n"))
 
 
 def batch_search(requests: DataFrame, rows: DataFrame, shape: SearchShape, endpoint: str) -> DataFrame:
     """(request_id, position, id, total) for every well-formed logged search."""
     checkpoint_root(requests.sparkSession)
-    reqs = parse_search_requests(requests, endpoint, shape)
-    fcols = _filter_columns(shape)
-    # One row per request, read three times below: parsed once.
-    reqs = reqs.withColumn("filter_id", F.sha2(F.to_json(F.struct(*fcols)), 256)).checkpoint()
-    filters = reqs.select("filter_id", *fcols).dropDuplicates(["filter_id"])
-    # LIKE patterns are built once per filter, not once per candidate row.
-    filters = filters.select("*", *[text.like_pattern(F.col(f"t_{c}")).alias(f"p_{c}") for c in shape.term_columns.values()]).checkpoint()
-    cand = _candidates(rows, filters, shape)
-    verified = cand.join(filters, "filter_id").join(rows, "id").filter(_predicate(shape))
-    # Used twice (totals and ranks): written once to the checkpoint folder.
-    matches = verified.select("filter_id", "id", *[c for c in set(shape.sort_columns.values()) if c != "id"]).checkpoint()
-    totals = matches.groupBy("filter_id").agg(F.count(F.lit(1)).alias("total"))
-    sorts = reqs.groupBy("filter_id", "order_by", "ascending").agg(F.max(F.try_multiply(F.col("limit"), F.col("page"))).alias("top_n"))
     numeric = {f.name for f in rows.schema.fields if f.dataType.typeName() in ("long", "integer")}
-    m = matches.join(sorts, "filter_id").withColumn("_s", _sort_value(shape, numeric))
-    m = m.withColumn("_tie", F.when(F.col("order_by") == "id", -F.col("id")).otherwise(F.col("id")))
-    group = ["filter_id", "order_by", "ascending"]
-    ranked = _top_ranks(m.filter("ascending"), group, True).unionByName(_top_ranks(m.filter(~F.col("ascending")), group, False))
-    ranked = ranked.select(*group, "id", "rank")
-    paged = reqs.select("request_id", *group, "limit", "page").join(ranked, group)
-    # A page so far out that its first rank overflows has no rows.
-    first = F.try_multiply(F.col("limit"), F.col("page") - 1)
-    paged = paged.filter((F.col("rank") > first) & (F.col("rank") - first <= F.col("limit")))
-    out = paged.join(totals, "filter_id").select(
-        "request_id", (F.col("rank") - first).cast("int").alias("position"), "id", F.col("total").cast("bigint").alias("total")
-    )
-    return out
+    used = {"id", *shape.term_columns.values(), *shape.equal_columns.values(), *shape.exact_columns.values(), *shape.sort_columns.values()}
+    rows = stored(rows.filter(F.col("id").isNotNull()).select(*sorted(used)), "rows")
+    fcols = _filter_columns(shape)
+    # A page so far out that its last rank overflows has no rows.
+    reqs = parse_search_requests(requests, endpoint, shape).withColumn("_end", F.try_multiply(F.col("limit"), F.col("page")))
+    reqs = stored(reqs.filter(F.col("_end").isNotNull()).withColumn("filter_id", F.sha2(F.to_json(F.struct(*fcols)), 256)), "searches")
+    filters = reqs.select("filter_id", *fcols).dropDuplicates(["filter_id"]).withColumn("filter_no", F.monotonically_increasing_id())
+    filters = stored(_routed(filters, rows, shape), "filters")
+    order = ["filter_id", "order_by", "ascending"]
+    sorts = reqs.groupBy(*order).agg(F.max("_end").alias("top_n")).join(filters.select("filter_id", "filter_no"), "filter_id")
+    sorts = stored(sorts.withColumn("sort_no", F.monotonically_increasing_id()), "sorts")
+    filters = filters.drop("filter_id")
+    # At most one route for each column.
+    routes = sorted((r["_route"], r["_on"]) for r in filters.select("_route", "_on").distinct().collect())
+
+    key = _sort_key(shape, numeric)
+    # Stored tables are of known size: small ones go to the rows, not the rows to them.
+    asked = sorts.drop("filter_id")
+    bounded = asked.withColumn("bound", F.lit(None).cast("struct<missing:boolean,number:bigint,words:string,tie:bigint>"))
+    parts, size = 1, rows.count()
+    while size > FIRST_PART_ROWS * parts:
+        parts *= PART
+    while parts > 1:
+        some = rows.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == 0)
+        last = _first_ranks(_matches(some, filters, routes, shape), bounded, key).filter(F.col("rank") == F.col("top_n"))
+        bounded = stored(asked.join(last.select("sort_no", F.col("_key").alias("bound")), "sort_no", "left"), "bounds")
+        parts //= PART
+    ranked = _first_ranks(_matches(rows, filters, routes, shape), bounded, key).select("sort_no", "id", "rank")
+
+    totals = stored(_matches(rows, filters, routes, shape).groupBy("filter_no").agg(F.count(F.lit(1)).alias("total")), "totals")
+    pages = reqs.select("request_id", *order, "limit", (F.col("_end") - F.col("limit")).alias("_before")).join(sorts, order).join(totals, "filter_no")
+    position = F.col("rank") - F.col("_before")
+    paged = pages.select("request_id", "sort_no", "limit", "_before", "total").join(ranked, "sort_no").filter(position.between(1, F.col("limit")))
+    return paged.select("request_id", position.cast("int").alias("position"), "id", F.col("total").cast("bigint").alias("total"))

@@ -131,3 +131,38 @@ def test_batch_suggestions_equal_single_ones(spark, data_dir, folder):
             prefix = None if r.endpoint == "suggest/name" else ""
         want = [] if prefix is None else sorted(tuple(x) for x in op(cat, prefix).collect())
         assert got == want, (r.request_id, r.body)
+
+
+def _folder_bytes(folder: str) -> int:
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+
+def test_many_searches_that_match_everything_store_no_matches(spark):
+    """Right pages from a table large enough to be searched in parts, and no row stored once for each search."""
+    from urllib.parse import urlparse
+
+    from sitecat.sources.schemas import REQUESTS
+
+    def name(i):
+        return None if i % 7 == 0 else f"torre {i * 7919 % 5000:04d}"
+
+    shape = search.batch_search.SearchShape({"identificazione": "name"}, {}, {}, {"id": "id", "identificazione": "name"})
+    rows = spark.createDataFrame([(i, name(i)) for i in range(1, 24_001)], "id long, name string")
+    asked = [(lo, order, up) for lo in range(1, 41) for order in ("id", "identificazione") for up in (0, 1)]
+    bodies = [json.dumps({"limit": 10, "page": 3, "orderBy": o, "ascending": up, "query": json.dumps({"id": f"{lo}-"})}) for lo, o, up in asked]
+    requests = spark.createDataFrame([(n, None, None, None, "search/assets", b) for n, b in enumerate(bodies)], REQUESTS)
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = _folder_bytes(folder)
+    got = search.batch_search.batch_search(requests, rows, shape, "search/assets").collect()
+    assert _folder_bytes(folder) - before < 3_000_000  # the 24,000 rows once, not 40 times
+
+    ids = range(1, 24_001)
+    up_by_name = sorted(ids, key=lambda i: (name(i) is None, name(i) or "", i))
+    down_by_name = sorted(sorted(ids), key=lambda i: (name(i) is None, name(i) or ""), reverse=True)
+    orders = {("id", 1): list(ids), ("id", 0): list(ids)[::-1], ("identificazione", 1): up_by_name, ("identificazione", 0): down_by_name}
+    pages = {}
+    for r in got:
+        pages.setdefault(r.request_id, []).append((r.position, r.id, r.total))
+    for n, (lo, order, up) in enumerate(asked):
+        page = [i for i in orders[order, up] if i >= lo][20:30]
+        assert sorted(pages[n]) == [(p, i, 24_001 - lo) for p, i in enumerate(page, 1)], asked[n]
