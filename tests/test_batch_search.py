@@ -166,3 +166,29 @@ def test_many_searches_that_match_everything_store_no_matches(spark):
     for n, (lo, order, up) in enumerate(asked):
         page = [i for i in orders[order, up] if i >= lo][20:30]
         assert sorted(pages[n]) == [(p, i, 24_001 - lo) for p, i in enumerate(page, 1)], asked[n]
+
+
+def test_every_way_to_meet_a_search_gives_right_pages_from_a_table_searched_in_parts(spark):
+    """By term, by term with a wildcard, by endpoint and by exact text, sorted by numbers and texts with gaps and ties."""
+    from sitecat.sources.schemas import REQUESTS
+
+    table = [(i, f"Torre {i % 3}{'x' * (i % 2)}", None if i % 11 == 0 else i % 50, "rudere" if i % 4 else "esistente") for i in range(1, 12_001)]
+    shape = search.batch_search.SearchShape({"nome": "name"}, {"bene": "asset_id"}, {"esistenza": "existence"}, {"nome": "name", "bene": "asset_id"})
+    queries = [
+        ({"nome": "TORRE 1"}, lambda r: r[1].startswith("Torre 1")),
+        ({"nome": "torre%X"}, lambda r: r[1].endswith("x")),
+        ({"bene": "7", "nome": "2"}, lambda r: r[2] == 7 and "2" in r[1]),
+        ({"esistenza": "esistente"}, lambda r: r[3] == "esistente"),
+        ({"nome": "x"}, lambda r: r[1].endswith("x")),
+    ]
+    asked = [(q, keep, order, up) for q, keep in queries for order in ("nome", "bene") for up in (0, 1)]
+    bodies = [json.dumps({"limit": 7, "page": 2, "orderBy": o, "ascending": up, "query": json.dumps(q)}) for q, _, o, up in asked]
+    requests = spark.createDataFrame([(n, None, None, None, "search/links", b) for n, b in enumerate(bodies)], REQUESTS)
+    rows = spark.createDataFrame(table, "id long, name string, asset_id long, existence string")
+    pages = {}
+    for r in search.batch_search.batch_search(requests, rows, shape, "search/links").collect():
+        pages.setdefault(r.request_id, []).append((r.position, r.id, r.total))
+    for n, (_, keep, order, up) in enumerate(asked):
+        c = 1 if order == "nome" else 2
+        found = sorted(filter(keep, table), key=lambda r: (1,) if r[c] is None else (0, r[c]), reverse=not up)
+        assert sorted(pages[n]) == [(p, r[0], len(found)) for p, r in enumerate(found[7:14], 1)], asked[n]
