@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from sitecat.llm.documents import text_of
 from sitecat.llm.shipping import ship
@@ -67,6 +68,20 @@ def fingerprint(text: Column) -> Column:
     return of(text.cast("string"))
 
 
+@F.arrow_udf(BinaryType())
+def _compressed(text: pa.Array) -> pa.Array:
+    """Each text in zstd, after its length in bytes."""
+    raw = (x.as_buffer() for x in text.cast(pa.binary()))
+    return pa.array([x.size.to_bytes(4, "little") + pa.compress(x, "zstd", asbytes=True) for x in raw], pa.binary())
+
+
+@F.arrow_udf(StringType())
+def _restored(packed: pa.Array) -> pa.Array:
+    """The texts that ``_compressed`` packed."""
+    sizes = [(x[4:], int.from_bytes(x[:4], "little")) for x in packed.to_pylist()]
+    return pa.array([pa.decompress(x, size, "zstd", asbytes=True) for x, size in sizes], pa.binary()).view(pa.string())
+
+
 def _alike(a: Column, b: Column) -> Column:
     """1 less the edits per piece, or 0 for signatures that share no run of pieces."""
     shorter, longer = F.least(F.length(a), F.length(b)), F.greatest(F.length(a), F.length(b))
@@ -99,8 +114,8 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     their texts.  A null doc_id comes first, a null text counts as empty.
 
     The id range is cut at quantiles, and each range also gets the first
-    document of the range after it, so texts are shuffled once and no task
-    holds more than a range.
+    document of the range after it, so texts are shuffled once, compressed, and no
+    task holds more than a range.
     """
     spark = documents.sparkSession
     ship(spark)
@@ -129,8 +144,10 @@ def with_next_document(documents: DataFrame) -> DataFrame:
         .select(F.lit(None).cast("long").alias("doc_id"), "text", "range", F.lit(True).alias("head"))
     )
     all_rows = rows.withColumn("range", range_of("doc_id")).withColumn("head", F.lit(False)).unionByName(first_rows)
-    all_rows = all_rows.withColumn("fingerprint", fingerprint(F.col("text")))
-    order = Window.partitionBy("range").orderBy("head", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
-    following = F.lead(F.struct("text", "fingerprint")).over(order)
+    packed = {"fingerprint": fingerprint(F.col("text")), "packed": _compressed("text"), "tie": F.xxhash64("text")}
+    all_rows = all_rows.withColumns(packed).drop("text")
+    order = Window.partitionBy("range").orderBy("head", F.col("doc_id").asc_nulls_first(), "tie")
+    following = F.lead(F.struct("packed", "fingerprint")).over(order)
     paired = all_rows.withColumn("next", following).filter(~F.col("head"))
-    return paired.select("doc_id", "text", "fingerprint", F.col("next.text").alias("next_text"), F.col("next.fingerprint").alias("next_fingerprint"))
+    texts = [_restored("packed").alias("text"), "fingerprint", _restored("next.packed").alias("next_text")]
+    return paired.select("doc_id", *texts, F.col("next.fingerprint").alias("next_fingerprint"))

@@ -161,6 +161,13 @@ def test_next_documents_and_fingerprints(spark, odd_documents, no_documents, mon
     assert fingerprints.with_next_document(no_documents).count() == 0
 
 
+def test_texts_travel_compressed_and_arrive_whole(spark, odd_documents):
+    rows = odd_documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("packed", fingerprints._compressed("text"))
+    assert rows.filter(fingerprints._restored("packed") != F.col("text")).count() == 0
+    sizes = rows.agg(F.sum(F.octet_length("text")).alias("plain"), F.sum(F.octet_length("packed")).alias("packed")).first()
+    assert 2 * sizes["packed"] < sizes["plain"]
+
+
 def test_likeness(spark):
     rng = random.Random(8)
     text = " ".join(rng.choice("abcdefgh") + str(rng.random())[2:6] for _ in range(900))
