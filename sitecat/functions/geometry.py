@@ -44,7 +44,9 @@ def build_footprint(vertices: Column) -> tuple[Column, Column, Column]:
     v = vertices
     empty = v.isNull() | (F.size(v) == 0)
     bad_vertex = F.exists(v, lambda p: p.isNull() | (F.size(p) != 2) | F.exists(p, lambda e: e.isNull()))
-    too_few = F.size(F.array_distinct(v)) < 3
+    # Three are enough to know; counting all distinct ones compares every vertex with every other.
+    told_apart = F.aggregate(v, F.slice(v, 1, 0), lambda seen, p: F.when((F.size(seen) < 3) & ~F.array_contains(seen, p), F.array_append(seen, p)).otherwise(seen))
+    too_few = F.size(told_apart) < 3
     invalid = ~empty & (bad_vertex | too_few)
     ring = F.when(F.try_element_at(v, F.lit(-1)) == F.try_element_at(v, F.lit(1)), v).otherwise(F.concat(v, F.array(F.try_element_at(v, F.lit(1)))))
     ok = ~empty & ~invalid

@@ -1,4 +1,5 @@
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,17 @@ def test_build_footprint(spark):
     assert not out[6].bad and out[6].g is None
 
 
+def test_long_vertex_lists_take_linear_time(spark):
+    many = F.transform(F.sequence(F.lit(1), F.lit(300_000)), lambda i: F.array((i % 3).cast("double"), i.cast("double")))
+    two = F.transform(many, lambda p: F.array(p[1] % 2, F.lit(0.0)))
+    lists = spark.range(1).select(F.explode(F.array(many, two)).alias("v"))
+    geom, _, bad = geo.build_footprint(F.col("v"))
+    begun = time.monotonic()
+    found = lists.select(F.size(geom[0][0]).alias("n"), bad.alias("bad")).collect()
+    assert [(r.n, r.bad) for r in found] == [(300_001, False), (None, True)]
+    assert time.monotonic() - begun < 30
+
+
 def test_project_mercator_matches_formula(spark):
     g = square(10, 44)
     df = spark.createDataFrame([(g,)], "g array<array<array<array<double>>>>")
