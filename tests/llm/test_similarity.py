@@ -119,6 +119,22 @@ def test_lines_match_all_variants(spark, odd_documents, no_documents):
     assert line_dedup.remove_repeated_lines(no_documents).count() == 0
 
 
+def test_line_variants_need_no_shuffle(spark, capsys):
+    lines = spark.createDataFrame([(0, "one two three")], "first long, words string")
+    line_dedup._variants(lines).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and "Exchange" not in plan and "Window" not in plan
+
+
+def test_long_lines_meet_by_one_edit(spark):
+    """The words are made up for the test."""
+    words = [f"w{i}" for i in range(150)]
+    edits = [words[:at] + new + words[at + gone :] for at in (0, 1, 12, 13, 74, 148, 149) for new, gone in ((["x"], 1), (["x"], 0), ([], 1))]
+    rows = [(i, " ".join(x)) for i, x in enumerate([words, *edits, ["x", *words[:-1]], ["x", *words[1:-1], "x"]])]
+    cleaned = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, cleaned.select("doc_id", "text").collect())) == kept_lines(rows)
+
+
 def test_short_lines_and_lines_without_blanks(spark):
     """The lines are made up for the test."""
     long, short = "古い塔は丘の上に立っている。", "塔は古い。"
