@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.llm import attention_quality, decision_list, jaccard, line_dedup, packing
 from sitecat.llm.documents import load, text_of, tokenizer_path
 from sitecat.llm.jobs import BYTE_LEVEL
-from sitecat.session import scratch_path
+from sitecat.session import scratch_path, stored
 
 END_ID = 50256
 COPY_WORDS, COPY_ALIKE = 5, Fraction(4, 5)  # near copies share this much of their runs of so many words
@@ -56,15 +56,18 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, root: str) -> Data
 def near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest doc_id, and all without words."""
     linked = jaccard.link_documents(documents, COPY_WORDS, COPY_ALIKE)
-    own = F.struct("doc_id", "text_hash")
-    groups = linked.filter("n_shingles > 0").select(own.alias("own"), F.col("group").alias("group")).distinct()
-    first = groups.groupBy("group").agg(F.min("own").alias("first"))
-    later = groups.join(first, "group").filter("own != first").select("own.*")
-    later = later.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    counted = linked.groupBy(F.struct("doc_id", "text_hash").alias("own"), "group").agg(F.count("*").alias("n"))
+    first = counted.filter("group is not null").groupBy("group").agg(F.min("own").alias("first"))
+    is_later = F.coalesce(F.col("own") != F.col("first"), F.lit(False))
+    marked = counted.join(first, "group", "left").select(F.col("own.doc_id").alias("_doc_id"), F.col("own.text_hash").alias("_text_hash"), is_later.alias("_later"), "n")
+    # Stored, so that texts stay where they are if few rows are marked; only repeated rows have to meet.
+    marked = stored(marked.filter("_later or n > 1").drop("n"), "marked")
     hashed = _carried(documents).withColumn("_hash", F.xxhash64(text_of()))
-    kept = hashed.join(later, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash")), "left_anti")
-    again = F.row_number().over(Window.partitionBy("doc_id", "_hash").orderBy("_hash"))
-    return kept.withColumn("_again", again).filter((F.col("_again") == 1) | (F.trim(text_of()) == "")).select("_row.*")
+    joined = hashed.join(marked, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash")), "left")
+    blank = F.trim(text_of()) == ""
+    once = joined.filter(F.col("_later").isNull() | (~F.col("_later") & blank)).select("_row")
+    repeated = joined.filter(~F.col("_later") & ~blank).select("_row", "doc_id", "_hash").dropDuplicates(["doc_id", "_hash"]).select("_row")
+    return once.unionByName(repeated).select("_row.*")
 
 
 def packed(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

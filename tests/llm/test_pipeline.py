@@ -47,3 +47,14 @@ def test_columns_come_back_as_they_were(spark, sf0001, odd_documents, no_documen
     packed = corpus_pipeline.packed(spark, clashing, sf0001)
     assert packed.select("doc_id").distinct().count() == clashing.select("doc_id").distinct().count()
     assert corpus_pipeline.packed(spark, none, sf0001).count() == 0
+
+
+def test_near_copies_move_only_repeated_texts(spark, capsys):
+    text = "one two three four five six seven eight"
+    rows = [(1, text), (1, text), (2, text), (3, "something else"), (None, "no id"), (None, "no id"), (4, ""), (4, ""), (5, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_copies(spark, documents, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, text), (3, "something else"), (None, "no id"), (4, ""), (4, ""), (5, None)], key=str)
+    capsys.readouterr()
+    corpus_pipeline.near_copies(spark, documents, "").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
