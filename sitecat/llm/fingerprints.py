@@ -78,8 +78,11 @@ def _compressed(text: pa.Array) -> pa.Array:
 @F.arrow_udf(StringType())
 def _restored(packed: pa.Array) -> pa.Array:
     """The texts that ``_compressed`` packed."""
-    sizes = [(x[4:], int.from_bytes(x[:4], "little")) for x in packed.to_pylist()]
-    return pa.array([pa.decompress(x, size, "zstd", asbytes=True) for x, size in sizes], pa.binary()).view(pa.string())
+    ends = np.cumsum([0, *(int.from_bytes(x.as_buffer()[:4], "little") for x in packed)])
+    data = np.empty(ends[-1], np.uint8)  # filled text by text, so that the batch is held once
+    for x, start, end in zip(packed, ends[:-1].tolist(), ends[1:].tolist()):
+        data[start:end] = np.frombuffer(pa.decompress(x.as_buffer()[4:], end - start, "zstd"), np.uint8)
+    return pa.Array.from_buffers(pa.string(), len(packed), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
 
 
 def _alike(a: Column, b: Column) -> Column:

@@ -3,10 +3,12 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +228,14 @@ def test_likelihood_base_matches_a_plain_count(odd_documents, no_documents, odd_
     assert np.allclose([r[3] for r in found], [r[3] for r in expected])
     assert all(r["train_tokens"] == tokens and -1e9 < r["score"] < 0 for r in rows)
     assert lattice.score_documents(no_documents, model, F.lit(True)).count() == 0
+
+
+def test_restored_texts_are_held_once():
+    texts = pa.array([str(i) * 50_000 for i in range(100, 200)])
+    packed = fingerprints._compressed.func(texts)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    restored = fingerprints._restored.func(packed)
+    held = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert restored.equals(texts) and held < 1.5 * texts.nbytes
